@@ -39,17 +39,25 @@ def fit_trend(samples: DataFrame, key: str = "contenedor", time: str = "instante
     ``valor = intercepto + pendiente * x`` with ``x`` minutes since the key's
     first sample, unweighted least squares; NULL slope and intercept below two
     samples.  Values are unrounded.
+
+    ``x`` is first measured from the earliest time of all rows (a one-row
+    aggregate, broadcast), which keeps it small enough for full double
+    precision without a per-key window; the intercept is then moved to each
+    key's first sample.
     """
-    x = F.unix_micros(F.col(time)) / F.lit(MINUTE_US)
-    fit = samples.groupBy(key).agg(
+    origin = samples.agg(F.min(F.unix_micros(F.col(time))).alias("_origin")).withColumn("_one", F.lit(1))
+    rows = samples.withColumn("_one", F.lit(1)).join(F.broadcast(origin), on="_one", how="inner")
+    x = (F.unix_micros(F.col(time)) - F.col("_origin")) / F.lit(MINUTE_US)
+    fit = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("muestras"),
         F.min(time).alias("primer_instante"),
         F.max(time).alias("ultimo_instante"),
         F.regr_slope(F.col(value), x).alias("pendiente"),
         F.avg(x).alias("_mx"),
         F.avg(F.col(value)).alias("_my"),
+        F.first("_origin").alias("_origin"),
     )
-    x0 = F.unix_micros(F.col("primer_instante")) / F.lit(MINUTE_US)
+    x0 = (F.unix_micros(F.col("primer_instante")) - F.col("_origin")) / F.lit(MINUTE_US)
     intercept = F.col("_my") - F.col("pendiente") * (F.col("_mx") - x0)
     return fit.select(
         key,
