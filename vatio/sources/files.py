@@ -68,10 +68,12 @@ def _rename(spark: SparkSession, src: str, dst: str, replace: bool) -> bool:
         overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
         arr = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
         arr[0] = overwrite
+        fs.mkdirs(dst_path.getParent())
         ctx.rename(src_path, dst_path, arr)
         return True
     if fs.exists(dst_path):
         return False
+    fs.mkdirs(dst_path.getParent())
     return bool(fs.rename(src_path, dst_path))
 
 
@@ -83,6 +85,7 @@ def write_named_files(
     order: list[str],
     replace: bool = False,
     options: dict[str, str] | None = None,
+    fmt: str = "csv",
 ) -> list[str]:
     """Write each distinct ``name_col`` value as the single text file ``folder/<name>``.
 
@@ -92,7 +95,7 @@ def write_named_files(
     """
     spark = df.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    opts = dict(TEXT_OPTIONS)
+    opts = dict(TEXT_OPTIONS) if fmt == "csv" else {}
     opts.update(options or {})
     (
         df.select(name_col, *columns)
@@ -100,7 +103,8 @@ def write_named_files(
         .sortWithinPartitions(name_col, *order)
         .write.partitionBy(name_col)
         .options(**opts)
-        .csv(staging)
+        .format(fmt)
+        .save(staging)
     )
     written: list[str] = []
     fs, staging_path = _fs(spark, staging)
@@ -110,7 +114,9 @@ def write_named_files(
             if not status.isDirectory() or "=" not in dirname:
                 continue
             name = urllib.parse.unquote(dirname.split("=", 1)[1])
-            parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
+            parts = [
+                s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")
+            ]
             if len(parts) != 1:
                 raise RuntimeError(f"expected one part file for {name}, found {len(parts)}")
             if _rename(spark, parts[0].toString(), f"{folder.rstrip('/')}/{name}", replace):
@@ -136,7 +142,9 @@ def read_named_files(
     return df
 
 
-def read_lines(spark: SparkSession, folder: str, glob: str = "*.csv", relative_to: str | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, folder: str | list[str], glob: str = "*.csv", relative_to: str | None = None
+) -> DataFrame:
     """Lines of the text files in ``folder`` with ``file_path`` and a 1-based ``line_no``.
 
     Text splits carry no line numbers, so they are rebuilt: within a split
@@ -147,7 +155,7 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*.csv", relative_t
     """
     raw = (
         spark.read.option("pathGlobFilter", glob)
-        .text(folder)
+        .text(folder if isinstance(folder, str) else list(folder))
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("_blk"),
@@ -170,7 +178,7 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*.csv", relative_t
     if relative_to is not None:
         root = relative_to.rstrip("/")
         lines = lines.withColumn(
-            "file_path", F.regexp_replace("file_path", "^(file:)?" + _re_escape(_strip_scheme(root)), "")
+            "file_path", F.regexp_replace("file_path", "^(file:)?(//)?" + _re_escape(_strip_scheme(root)), "")
         )
     return lines
 
