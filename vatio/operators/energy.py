@@ -137,10 +137,12 @@ def augment(
 def dense_rank_ids(df: DataFrame, order: list[str], start: int | Column = 1, partitions: int | None = None) -> DataFrame:
     """Consecutive ids ``start, start+1, ...`` in ascending ``order`` (a unique key), no global window.
 
-    Rows are range-partitioned on the key and sorted within partitions; a
-    row's id is its partition's offset plus its position, the offsets coming
-    from per-partition counts (one row per partition, so the broadcast is
-    bounded by the partition count).  Same ids at any input split.
+    Rows are range-partitioned on the key, sorted within partitions and
+    checkpointed once, so every consumer sees the same rows in the same
+    places (and a lost executor cannot reshuffle them).  A row's id is its
+    partition's offset plus its position; the offsets come from per-partition
+    counts, one row per partition, so their broadcast is bounded by the
+    partition count.  Same ids at any input split.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = (
@@ -148,6 +150,7 @@ def dense_rank_ids(df: DataFrame, order: list[str], start: int | Column = 1, par
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint()
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -182,7 +185,10 @@ def split_fields(lines: DataFrame) -> DataFrame:
     ``n_fields`` and ``f0``..``f4``.
     """
     text = F.regexp_replace(F.col("line"), "\r\\z", "")
-    parts = F.split(F.col("text"), _FIELD_SPLIT, -1)
+    # the quote-aware split is only needed when the line holds a quote
+    parts = F.when(F.col("text").contains('"'), F.split(F.col("text"), _FIELD_SPLIT, -1)).otherwise(
+        F.split(F.col("text"), ",", -1)
+    )
     unquote = lambda i: F.regexp_replace(F.try_element_at(F.col("_parts"), F.lit(i + 1)), r'^"(.*)"\z', "$1")
     rows = lines.where(F.col("line_no") > F.lit(1)).withColumn("text", text).withColumn("_parts", parts)
     return rows.select(
@@ -248,19 +254,15 @@ def validation_report(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("archive", "motivo").agg(F.count(F.lit(1)).alias("lineas"))
 
 
-def next_id_after(energy: DataFrame) -> DataFrame:
-    """One row: the largest id of the table (0 when empty)."""
-    return energy.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_max_id"))
-
-
 def new_readings(verdicts: DataFrame, energy: DataFrame) -> DataFrame:
-    """Good lines as readings whose ids continue after the table's largest id, by (archive, line_no)."""
+    """Good lines as readings whose ids continue after the table's largest id, by (archive, line_no).
+
+    The largest id is a scalar subquery, so no join is needed to apply it.
+    """
     good = verdicts.where(F.col("motivo") == F.lit(REASON_OK))
+    top = energy.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
     ranked = dense_rank_ids(good, ["archive", "line_no"], start=0)
-    top = next_id_after(energy).withColumn("_one", F.lit(1))
-    return ranked.withColumn("_one", F.lit(1)).join(F.broadcast(top), on="_one", how="inner").select(
-        (F.col("id") + F.col("_max_id") + F.lit(1)).alias("id"), *DATA_COLUMNS
-    )
+    return ranked.select((F.col("id") + top + F.lit(1)).alias("id"), *DATA_COLUMNS)
 
 
 def extend(energy: DataFrame, additions: DataFrame) -> DataFrame:

@@ -40,13 +40,12 @@ def fit_trend(samples: DataFrame, key: str = "contenedor", time: str = "instante
     first sample, unweighted least squares; NULL slope and intercept below two
     samples.  Values are unrounded.
 
-    ``x`` is first measured from the earliest time of all rows (a one-row
-    aggregate, broadcast), which keeps it small enough for full double
-    precision without a per-key window; the intercept is then moved to each
-    key's first sample.
+    ``x`` is first measured from the earliest time of all rows (a scalar
+    subquery), which keeps it small enough for full double precision without
+    a per-key window; the intercept is then moved to each key's first sample.
     """
-    origin = samples.agg(F.min(F.unix_micros(F.col(time))).alias("_origin")).withColumn("_one", F.lit(1))
-    rows = samples.withColumn("_one", F.lit(1)).join(F.broadcast(origin), on="_one", how="inner")
+    origin = samples.agg(F.min(F.unix_micros(F.col(time)))).scalar()
+    rows = samples.withColumn("_origin", origin)
     x = (F.unix_micros(F.col(time)) - F.col("_origin")) / F.lit(MINUTE_US)
     fit = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("muestras"),

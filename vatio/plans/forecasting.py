@@ -53,13 +53,12 @@ def forecast_run_report(
     clean = hist.clean_cpu(lines)
     fit = fc.fit_trend(hist.keep_last(clean, ["contenedor", "instante"], ["valor"]))
     eligible = F.col("muestras") >= F.lit(min_samples)
-    per_fit = fit.agg(
+    used = clean.agg(F.count(F.lit(1)).cast("long")).scalar()
+    return fit.agg(
         (F.count(F.when(eligible, 1)) * F.lit(steps)).cast("long").alias("filas_prediccion"),
+        used.alias("muestras_cpu"),
         F.count(F.when(~eligible, 1)).cast("long").alias("contenedores_omitidos"),
-        F.lit(1).alias("_one"),
     )
-    used = clean.agg(F.count(F.lit(1)).cast("long").alias("muestras_cpu"), F.lit(1).alias("_one"))
-    return per_fit.join(used, on="_one").select("filas_prediccion", "muestras_cpu", "contenedores_omitidos")
 
 
 def forecast_latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
