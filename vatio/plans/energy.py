@@ -81,3 +81,9 @@ def energy_extend(spark: SparkSession, tables_dir: str) -> DataFrame:
     energy = _energy(spark, tables_dir)
     additions = en.new_readings(en.line_verdicts(_lines(spark, tables_dir)), energy)
     return en.extend(energy, additions)
+
+
+def energy_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad data lines of each archive's loaded member, with the reason they were refused."""
+    verdicts = en.line_verdicts(_lines(spark, tables_dir))
+    return verdicts.where(F.col("motivo") != F.lit(en.REASON_OK)).select("archive", "member", "line_no", "line", "motivo")

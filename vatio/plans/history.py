@@ -137,3 +137,8 @@ def container_resource_report(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per history container: mean memory, peak CPU and the latest forecast trend."""
     latest = fc.latest_run(load(spark, tables_dir, "cpu_forecasts"))
     return reports.container_summary(_typed(spark, tables_dir), fc.trend(latest))
+
+
+def history_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History lines set aside by the keyed merge because their time does not parse."""
+    return hist.rejected_lines(_lines(spark, tables_dir))
