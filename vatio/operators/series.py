@@ -50,14 +50,31 @@ def select_series(
 
 
 def clip(samples: DataFrame, start: TimeLike | None, end: TimeLike | None, ts: str = "ts") -> DataFrame:
-    """Samples with ``start <= ts < end``; both bounds are required and ``end > start``."""
+    """Samples with ``start <= ts < end``; both bounds are required and ``end > start``.
+
+    The bounds are timestamp literals, so the filter reaches the Parquet scan.
+    """
     if start is None or end is None:
         raise ValueError("both start and end are required")
     lo, hi = epoch_micros(start), epoch_micros(end)
     if hi <= lo:
         raise ValueError("end must be after start")
-    us = F.unix_micros(F.col(ts))
-    return samples.where((us >= F.lit(lo)) & (us < F.lit(hi)))
+    return samples.where((F.col(ts) >= _ts(lo)) & (F.col(ts) < _ts(hi)))
+
+
+def near(samples: DataFrame, start: TimeLike, end: TimeLike, before_s: int, ts: str = "ts") -> DataFrame:
+    """Samples that can matter for ticks in ``[start, end)`` with a look-back of ``before_s``.
+
+    Apply before :func:`distinct_samples` so the time range prunes the scan.
+    """
+    lo, hi = epoch_micros(start) - before_s * MICROS, epoch_micros(end)
+    return samples.where((F.col(ts) > _ts(lo)) & (F.col(ts) < _ts(hi)))
+
+
+def _ts(us: int) -> Column:
+    import datetime as _dt
+
+    return F.lit(_dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=us))
 
 
 def distinct_samples(samples: DataFrame, drop_nan: bool = False, label: str = SERVICE_LABEL) -> DataFrame:
@@ -172,38 +189,24 @@ def counter_rate(
 
     t = F.col("ts_us")
     last_hi = F.least(F.coalesce(F.col("next_us"), F.lit(end_us)), t + F.lit(range_us), F.lit(end_us))
-    as_last = ranked.select(
-        "series",
-        "name",
-        "service",
-        F.explode(_ticks(F.greatest(t, F.lit(start_us)), last_hi, start_us, step_us)).alias("i"),
-        F.lit(True).alias("is_last"),
-        "ts_us",
-        "value",
-        "total",
-        "idx",
-    )
+    last_ticks = _ticks(F.greatest(t, F.lit(start_us)), last_hi, start_us, step_us)
     first_lo = F.greatest(t, F.coalesce(F.col("prev_us") + F.lit(range_us), t), F.lit(start_us))
     first_hi = F.least(t + F.lit(range_us), F.lit(end_us))
-    as_first = ranked.select(
-        "series",
-        "name",
-        "service",
-        F.explode(_ticks(first_lo, first_hi, start_us, step_us)).alias("i"),
-        F.lit(False).alias("is_last"),
-        "ts_us",
-        "value",
-        "total",
-        "idx",
+    first_ticks = _ticks(first_lo, first_hi, start_us, step_us)
+    roles = F.concat(
+        F.transform(last_ticks, lambda i: F.struct(i.alias("i"), F.lit(True).alias("is_last"))),
+        F.transform(first_ticks, lambda i: F.struct(i.alias("i"), F.lit(False).alias("is_last"))),
     )
+    exploded = ranked.select(
+        "series", "name", "service", F.explode(roles).alias("role"), "ts_us", "value", "total", "idx"
+    ).select("series", "name", "service", "role.i", "role.is_last", "ts_us", "value", "total", "idx")
 
     def pick(c: str, last: bool) -> Column:
         cond = F.col("is_last") if last else ~F.col("is_last")
         return F.max(F.when(cond, F.col(c))).alias(("l_" if last else "f_") + c)
 
     ends = (
-        as_last.unionByName(as_first)
-        .groupBy("series", "name", "service", "i")
+        exploded.groupBy("series", "name", "service", "i")
         .agg(*[pick(c, last) for c in ("ts_us", "value", "total", "idx") for last in (True, False)])
     )
     g = F.lit(start_us) + F.col("i") * F.lit(step_us)

@@ -41,7 +41,7 @@ def memory_usage_of(
     samples: DataFrame, start: TimeLike, end: TimeLike, step_s: int = 1, pattern: str = ".+", lookback_s: int = 300
 ) -> DataFrame:
     """MiB per container per tick: aligned gauge values of its series, summed."""
-    chosen = ts.select_series(samples, MEMORY_GAUGE, pattern)
+    chosen = ts.near(ts.select_series(samples, MEMORY_GAUGE, pattern), start, end, lookback_s)
     aligned = ts.align_gauge(ts.distinct_samples(chosen), start, end, step_s, lookback_s)
     return ts.sum_by_service(aligned, "valor", 1.0 / MIB)
 
@@ -50,7 +50,7 @@ def cpu_usage_of(
     samples: DataFrame, start: TimeLike, end: TimeLike, step_s: int = 1, pattern: str = ".+", range_s: int = 60
 ) -> DataFrame:
     """CPU percent per container per tick: per-series rates summed, times 100."""
-    chosen = ts.select_series(samples, CPU_COUNTER, pattern)
+    chosen = ts.near(ts.select_series(samples, CPU_COUNTER, pattern), start, end, range_s)
     rates = ts.counter_rate(ts.distinct_samples(chosen, drop_nan=True), start, end, step_s, range_s)
     return ts.sum_by_service(rates, "rate", 100.0)
 
@@ -59,7 +59,7 @@ def network_rate_of(
     samples: DataFrame, start: TimeLike, end: TimeLike, step_s: int = 1, pattern: str = ".+", range_s: int = 60
 ) -> DataFrame:
     """Bytes per second received and sent per container per tick."""
-    chosen = ts.select_series(samples, [NET_RECEIVE_COUNTER, NET_TRANSMIT_COUNTER], pattern)
+    chosen = ts.near(ts.select_series(samples, [NET_RECEIVE_COUNTER, NET_TRANSMIT_COUNTER], pattern), start, end, range_s)
     rates = ts.counter_rate(ts.distinct_samples(chosen, drop_nan=True), start, end, step_s, range_s)
     direction = F.when(F.col("name") == F.lit(NET_RECEIVE_COUNTER), F.lit(DIRECTION_RECEIVED)).otherwise(
         F.lit(DIRECTION_SENT)
@@ -101,7 +101,7 @@ def gauge_align(
     lookback_s: int = 300,
 ) -> DataFrame:
     """Every gauge series on a 1-second grid, each tick taking the latest sample of the last 5 minutes."""
-    chosen = _samples(spark, tables_dir).where(F.col("name") == F.lit(name))
+    chosen = ts.near(_samples(spark, tables_dir).where(F.col("name") == F.lit(name)), start, end, lookback_s)
     aligned = ts.align_gauge(ts.distinct_samples(chosen), start, end, step_s, lookback_s)
     return aligned.select("series", "instante", "valor")
 
@@ -116,7 +116,7 @@ def counter_rate(
     range_s: int = 60,
 ) -> DataFrame:
     """Per-second increase of every counter series at each tick over a 60-second range."""
-    chosen = _samples(spark, tables_dir).where(F.col("name") == F.lit(name))
+    chosen = ts.near(_samples(spark, tables_dir).where(F.col("name") == F.lit(name)), start, end, range_s)
     rates = ts.counter_rate(ts.distinct_samples(chosen, drop_nan=True), start, end, step_s, range_s)
     return rates.select("series", "instante", "rate")
 
