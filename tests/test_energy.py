@@ -111,3 +111,22 @@ def test_augment_rules(spark, readings):
         assert float(seed_c) * 0.85 - 0.001 <= float(r["consumo"]) <= float(seed_c) * 1.15 + 0.001
     again = en.augment(en.seed_sample(readings.repartition(3), 200, 1), 2000, seed=1).collect()
     assert sorted(map(tuple, out)) == sorted(map(tuple, again))
+
+
+def test_load_csv_binds_by_position(spark, tmp_path):
+    from vatio.sources.energy_files import load_csv
+
+    path = tmp_path / "generacion_energia.csv"
+    # made-up readings: one good, one with an unparsable amount, one with a quoted time
+    path.write_text(
+        "fecha,consumo,generacion,hora_dia,idexcel\n"
+        "2024-01-01 10:00:00,1.5,2.000,10,7\n"
+        "2024-01-01 11:00:00,N/A,2.000,11,7\n"
+        '"2024-01-01 12:00:00",3,,12,7\n'
+    )
+    rows = load_csv(spark, str(path)).drop("file_path").collect()
+    assert [tuple(r) for r in rows] == [
+        (dt.datetime(2024, 1, 1, 10), Decimal("1.500"), Decimal("2.000"), 10, 7),
+        (dt.datetime(2024, 1, 1, 11), None, Decimal("2.000"), 11, 7),
+        (dt.datetime(2024, 1, 1, 12), Decimal("3.000"), None, 12, 7),
+    ]

@@ -119,8 +119,9 @@ def process_batch(spark: SparkSession, job: WindowJob, batch: DataFrame, batch_i
 def _on_time(spark: SparkSession, job: WindowJob, starts: list[int], batch_id: int) -> DataFrame:
     """Stored samples of the given windows and the window before each, tagged with the window they serve."""
     w_us, l_us = job.window_s * MICROS, job.lateness_s * MICROS
+    needed = sorted(set(starts) | {s - w_us for s in starts})
     stored = _read(spark, f"{job.state}/samples", SAMPLES_SCHEMA + ", wstart long, batch_id int").where(
-        F.col("batch_id") <= F.lit(batch_id)
+        F.col("wstart").isin(needed) & (F.col("batch_id") <= F.lit(batch_id))
     )
     wanted = spark.createDataFrame([(s,) for s in starts], "serves long")
     own = stored.join(F.broadcast(wanted), stored["wstart"] == wanted["serves"], "inner")
