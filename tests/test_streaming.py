@@ -27,7 +27,7 @@ def arrivals(spark):
             rows.append((CPU_COUNTER, {SERVICE_LABEL: svc}, t, 0.25 * (s + 30), t + dt.timedelta(seconds=2)))
     for s in (10, 20, 320):
         t = BASE + dt.timedelta(seconds=s)
-        rows.append((MEMORY_GAUGE, {"instance": "x"}, t, 5.0, t + dt.timedelta(seconds=600)))
+        rows.append((MEMORY_GAUGE, {SERVICE_LABEL: "late"}, t, 5.0, t + dt.timedelta(seconds=600)))
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -63,7 +63,7 @@ def test_windows_once_with_restart(spark, tmp_path):
     counts = {(r["window_start"], r["contenedor"]): r["muestras"] for r in cw.read_counts(spark, job).collect()}
     # the newest arrival is 08:15:20: [08:05, 08:10) closed at 08:12, [08:10, 08:15) stays open until 08:17
     assert counts[(NAIVE, "a")] == 600 and counts[(NAIVE, "b")] == 600
-    assert (NAIVE, "desconocido") not in counts
+    assert (NAIVE, "late") not in counts
     assert counts[(NAIVE + dt.timedelta(minutes=5), "a")] == 600
     assert (NAIVE + dt.timedelta(minutes=10), "a") not in counts
     late = cw.read_quarantine(spark, job).collect()
@@ -74,10 +74,17 @@ def test_windows_once_with_restart(spark, tmp_path):
     assert "metricas_20260302T080000Z_20260302T080500Z.csv" in files
     streamed = spark.read.schema("instante timestamp, contenedor string, metrica string, valor double, unidad string") \
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(os.path.join(job.history, "metricas_20260302T080500Z_20260302T081000Z.csv"))
-    batch = build_history(df, BASE + dt.timedelta(minutes=5), BASE + dt.timedelta(minutes=10))
+    close = BASE + dt.timedelta(minutes=12)
+    batch = build_history(df.where(F.col("received_at") < F.lit(close)), BASE + dt.timedelta(minutes=5),
+                          BASE + dt.timedelta(minutes=10))
     on_time = {(r[0], r[1], r[2]): r[3] for r in batch.collect()}
     got = {(r[0], r[1], r[2]): r[3] for r in streamed.collect()}
-    assert got.keys() == on_time.keys()
+    assert sorted(set(got) - set(on_time))[:3] == [] and sorted(set(on_time) - set(got))[:3] == []
+    assert all(abs(got[k] - on_time[k]) < 1e-9 for k in got)
+    # the 08:00:20 "late" sample arrived before this window closed and serves as its look-back
+    # until 08:05:19; the 08:05:20 one arrived after the close and must not count
+    late_ticks = sorted(k[0] for k in got if k[1] == "late")
+    assert late_ticks == [NAIVE + dt.timedelta(minutes=5, seconds=s) for s in range(20)]
 
 
 def test_history_ingest_takes_each_file_once(spark, tmp_path):

@@ -77,14 +77,21 @@ def _ts(us: int) -> Column:
     return F.lit(_dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=us))
 
 
-def distinct_samples(samples: DataFrame, drop_nan: bool = False, label: str = SERVICE_LABEL) -> DataFrame:
+def distinct_samples(
+    samples: DataFrame, drop_nan: bool = False, label: str = SERVICE_LABEL, scope: str | None = None
+) -> DataFrame:
     """One sample per series and time.
 
     Output: ``series, name, service, ts_us, value``.  ``service`` is the label
     value, NULL when absent.  Copies of a sample collapse in the map-side
     partial aggregation, so a heavily re-delivered sample never lands whole
     in one task; when values differ the latest ``received_at`` wins.
+
+    ``scope`` names an optional column (a window start in microseconds) that
+    splits the evaluation: a series is then evaluated separately per scope,
+    and only over the ticks of that scope (see :func:`align_gauge`).
     """
+    keep = [scope] if scope else []
     rows = samples
     if drop_nan:
         rows = rows.where(~F.isnan(F.col("value")))
@@ -95,8 +102,9 @@ def distinct_samples(samples: DataFrame, drop_nan: bool = False, label: str = SE
         F.unix_micros(F.col("ts")).alias("ts_us"),
         F.col("value"),
         F.col("received_at"),
+        *keep,
     )
-    return rows.groupBy("series", "name", "service", "ts_us").agg(
+    return rows.groupBy("series", "name", "service", "ts_us", *keep).agg(
         F.max_by(F.col("value"), F.struct(F.col("received_at"), F.col("value"))).alias("value")
     )
 
@@ -120,6 +128,8 @@ def align_gauge(
     end: TimeLike,
     step_s: int = 1,
     lookback_s: int = 300,
+    scope: str | None = None,
+    scope_s: int = 300,
 ) -> DataFrame:
     """Each tick takes the series' latest sample with ``g - lookback < ts <= g``.
 
@@ -128,36 +138,51 @@ def align_gauge(
     """
     start_us, end_us = epoch_micros(start), epoch_micros(end)
     step_us, look_us = step_s * MICROS, lookback_s * MICROS
+    keep = [scope] if scope else []
     near = samples.where((F.col("ts_us") > F.lit(start_us - look_us)) & (F.col("ts_us") < F.lit(end_us)))
-    w = Window.partitionBy("series").orderBy("ts_us")
+    w = Window.partitionBy("series", *keep).orderBy("ts_us")
     owned = near.withColumn("next_us", F.lead("ts_us").over(w))
-    lo = F.greatest(F.col("ts_us"), F.lit(start_us))
+    scope_lo, scope_hi = _scope_bounds(scope, scope_s, start_us, end_us)
+    lo = F.greatest(F.col("ts_us"), scope_lo)
     hi = F.least(
         F.coalesce(F.col("next_us"), F.lit(end_us)),
         F.col("ts_us") + F.lit(look_us),
-        F.lit(end_us),
+        scope_hi,
     )
     return owned.select(
         "series",
         "name",
         "service",
+        *keep,
         F.explode(_ticks(lo, hi, start_us, step_us)).alias("i"),
         F.col("value").alias("valor"),
     ).select(
         "series",
         "name",
         "service",
+        *keep,
         F.timestamp_micros(F.lit(start_us) + F.col("i") * F.lit(step_us)).alias("instante"),
         "valor",
     )
 
 
+def _scope_bounds(scope: str | None, scope_s: int, start_us: int, end_us: int) -> tuple[Column, Column]:
+    """Tick bounds of a row: the whole grid, or its scope's window within it."""
+    if not scope:
+        return F.lit(start_us), F.lit(end_us)
+    lo = F.greatest(F.col(scope), F.lit(start_us))
+    hi = F.least(F.col(scope) + F.lit(scope_s * MICROS), F.lit(end_us))
+    return lo, hi
+
+
 def counter_rate(
     samples: DataFrame,
     start: TimeLike,
     end: TimeLike,
     step_s: int = 1,
     range_s: int = 60,
+    scope: str | None = None,
+    scope_s: int = 300,
 ) -> DataFrame:
     """Per-second increase of each counter series at each tick, over ``(g - R, g]``.
 
@@ -171,14 +196,17 @@ def counter_rate(
     """
     start_us, end_us = epoch_micros(start), epoch_micros(end)
     step_us, range_us = step_s * MICROS, range_s * MICROS
+    keep = [scope] if scope else []
+    scope_lo, scope_hi = _scope_bounds(scope, scope_s, start_us, end_us)
     near = samples.where((F.col("ts_us") > F.lit(start_us - range_us)) & (F.col("ts_us") < F.lit(end_us)))
-    w = Window.partitionBy("series").orderBy("ts_us")
+    w = Window.partitionBy("series", *keep).orderBy("ts_us")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_v = F.lag("value").over(w)
     ranked = near.select(
         "series",
         "name",
         "service",
+        *keep,
         "ts_us",
         "value",
         F.lag("ts_us").over(w).alias("prev_us"),
@@ -188,25 +216,25 @@ def counter_rate(
     ).withColumn("total", F.col("value") + F.sum("drop").over(running))
 
     t = F.col("ts_us")
-    last_hi = F.least(F.coalesce(F.col("next_us"), F.lit(end_us)), t + F.lit(range_us), F.lit(end_us))
-    last_ticks = _ticks(F.greatest(t, F.lit(start_us)), last_hi, start_us, step_us)
-    first_lo = F.greatest(t, F.coalesce(F.col("prev_us") + F.lit(range_us), t), F.lit(start_us))
-    first_hi = F.least(t + F.lit(range_us), F.lit(end_us))
+    last_hi = F.least(F.coalesce(F.col("next_us"), F.lit(end_us)), t + F.lit(range_us), scope_hi)
+    last_ticks = _ticks(F.greatest(t, scope_lo), last_hi, start_us, step_us)
+    first_lo = F.greatest(t, F.coalesce(F.col("prev_us") + F.lit(range_us), t), scope_lo)
+    first_hi = F.least(t + F.lit(range_us), scope_hi)
     first_ticks = _ticks(first_lo, first_hi, start_us, step_us)
     roles = F.concat(
         F.transform(last_ticks, lambda i: F.struct(i.alias("i"), F.lit(True).alias("is_last"))),
         F.transform(first_ticks, lambda i: F.struct(i.alias("i"), F.lit(False).alias("is_last"))),
     )
     exploded = ranked.select(
-        "series", "name", "service", F.explode(roles).alias("role"), "ts_us", "value", "total", "idx"
-    ).select("series", "name", "service", "role.i", "role.is_last", "ts_us", "value", "total", "idx")
+        "series", "name", "service", *keep, F.explode(roles).alias("role"), "ts_us", "value", "total", "idx"
+    ).select("series", "name", "service", *keep, "role.i", "role.is_last", "ts_us", "value", "total", "idx")
 
     def pick(c: str, last: bool) -> Column:
         cond = F.col("is_last") if last else ~F.col("is_last")
         return F.max(F.when(cond, F.col(c))).alias(("l_" if last else "f_") + c)
 
     ends = (
-        exploded.groupBy("series", "name", "service", "i")
+        exploded.groupBy("series", "name", "service", *keep, "i")
         .agg(*[pick(c, last) for c in ("ts_us", "value", "total", "idx") for last in (True, False)])
     )
     g = F.lit(start_us) + F.col("i") * F.lit(step_us)
@@ -229,6 +257,7 @@ def counter_rate(
             "series",
             "name",
             "service",
+            *keep,
             F.timestamp_micros(g).alias("instante"),
             rate.alias("rate"),
         )

@@ -38,21 +38,43 @@ def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def memory_usage_of(
-    samples: DataFrame, start: TimeLike, end: TimeLike, step_s: int = 1, pattern: str = ".+", lookback_s: int = 300
+    samples: DataFrame,
+    start: TimeLike,
+    end: TimeLike,
+    step_s: int = 1,
+    pattern: str = ".+",
+    lookback_s: int = 300,
+    scope: str | None = None,
+    scope_s: int = 300,
 ) -> DataFrame:
-    """MiB per container per tick: aligned gauge values of its series, summed."""
+    """MiB per container per tick: aligned gauge values of its series, summed.
+
+    With ``scope``, every scope value (a window start) is evaluated on its own
+    samples only and over its own window; the column is kept in the output.
+    """
     chosen = ts.near(ts.select_series(samples, MEMORY_GAUGE, pattern), start, end, lookback_s)
-    aligned = ts.align_gauge(ts.distinct_samples(chosen), start, end, step_s, lookback_s)
-    return ts.sum_by_service(aligned, "valor", 1.0 / MIB)
+    aligned = ts.align_gauge(
+        ts.distinct_samples(chosen, scope=scope), start, end, step_s, lookback_s, scope, scope_s
+    )
+    return ts.sum_by_service(aligned, "valor", 1.0 / MIB, [scope] if scope else None)
 
 
 def cpu_usage_of(
-    samples: DataFrame, start: TimeLike, end: TimeLike, step_s: int = 1, pattern: str = ".+", range_s: int = 60
+    samples: DataFrame,
+    start: TimeLike,
+    end: TimeLike,
+    step_s: int = 1,
+    pattern: str = ".+",
+    range_s: int = 60,
+    scope: str | None = None,
+    scope_s: int = 300,
 ) -> DataFrame:
     """CPU percent per container per tick: per-series rates summed, times 100."""
     chosen = ts.near(ts.select_series(samples, CPU_COUNTER, pattern), start, end, range_s)
-    rates = ts.counter_rate(ts.distinct_samples(chosen, drop_nan=True), start, end, step_s, range_s)
-    return ts.sum_by_service(rates, "rate", 100.0)
+    rates = ts.counter_rate(
+        ts.distinct_samples(chosen, drop_nan=True, scope=scope), start, end, step_s, range_s, scope, scope_s
+    )
+    return ts.sum_by_service(rates, "rate", 100.0, [scope] if scope else None)
 
 
 def network_rate_of(
@@ -69,14 +91,21 @@ def network_rate_of(
 
 
 def build_history(
-    samples: DataFrame, start: TimeLike, end: TimeLike, step_s: int = 1, pattern: str = ".+"
+    samples: DataFrame,
+    start: TimeLike,
+    end: TimeLike,
+    step_s: int = 1,
+    pattern: str = ".+",
+    scope: str | None = None,
+    scope_s: int = 300,
 ) -> DataFrame:
-    """Memory and CPU results stacked into the five history columns."""
-    memory = memory_usage_of(samples, start, end, step_s, pattern).select(
-        "instante", "contenedor", F.lit(MEMORY_METRIC).alias("metrica"), "valor", F.lit(MEMORY_UNIT).alias("unidad")
+    """Memory and CPU results stacked into the five history columns (plus ``scope`` if given)."""
+    keep = [scope] if scope else []
+    memory = memory_usage_of(samples, start, end, step_s, pattern, scope=scope, scope_s=scope_s).select(
+        *keep, "instante", "contenedor", F.lit(MEMORY_METRIC).alias("metrica"), "valor", F.lit(MEMORY_UNIT).alias("unidad")
     )
-    cpu = cpu_usage_of(samples, start, end, step_s, pattern).select(
-        "instante", "contenedor", F.lit(CPU_METRIC).alias("metrica"), "valor", F.lit(CPU_UNIT).alias("unidad")
+    cpu = cpu_usage_of(samples, start, end, step_s, pattern, scope=scope, scope_s=scope_s).select(
+        *keep, "instante", "contenedor", F.lit(CPU_METRIC).alias("metrica"), "valor", F.lit(CPU_UNIT).alias("unidad")
     )
     return memory.unionByName(cpu)
 

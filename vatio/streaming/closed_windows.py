@@ -18,6 +18,7 @@ checkpoint guarantees each input file is read exactly once.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,17 +150,14 @@ def _emit(spark: SparkSession, job: WindowJob, starts: list[int], batch_id: int)
         )
         _overwrite(counted, job.counts, "batch_id")
     if job.history:
-        import datetime as dt
-
+        # every newly closed window in one plan: each window is its own scope,
+        # evaluated only on the samples that arrived before it closed
         epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-        built = None
-        for s in starts:
-            part = rows.where(F.col("serves") == F.lit(s)).select(*SAMPLE_COLUMNS)
-            lo = epoch + dt.timedelta(microseconds=s)
-            hi = lo + dt.timedelta(seconds=job.window_s)
-            one = build_history(part, lo, hi, job.step_s, job.pattern)
-            built = one if built is None else built.unionByName(one)
-        write_history_windows(built, job.history, job.window_s)
+        lo = epoch + dt.timedelta(microseconds=starts[0])
+        hi = epoch + dt.timedelta(microseconds=starts[-1] + w_us)
+        scoped = rows.select(*SAMPLE_COLUMNS, "serves")
+        built = build_history(scoped, lo, hi, job.step_s, job.pattern, scope="serves", scope_s=job.window_s)
+        write_history_windows(built.drop("serves"), job.history, job.window_s)
 
 
 def start(
