@@ -98,7 +98,7 @@ def test_rate_matches_brute_force_on_random_series(spark):
 
 def test_series_key_sorts_labels(spark):
     df = samples(spark, MEMORY_GAUGE, [(0, 1)], {"b": "2", "a": "1"})
-    key = ts.distinct_samples(df).first()["series"]
+    key = ts.series_names(df).first()["series"]
     assert key == MEMORY_GAUGE + "{a=1,b=2}"
 
 

@@ -18,6 +18,11 @@ range, and the reset-corrected increase over a range is the difference of a
 running, reset-corrected total between its first and last sample.  Windows are
 partitioned by series (bounded by the time span, since a series is one scrape
 target), after a time filter that Spark pushes into the scan.
+
+Inside the shuffles a series is identified by two independent 64-bit hashes
+of its ``name{labels}`` text (``SERIES_ID``) rather than the text itself,
+which is long; :func:`series_names` maps the ids back to the text for the
+jobs that report it.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ from vatio.functions.timefmt import MICROS, epoch_micros
 from vatio.functions.values import series_key, whole_match
 
 TimeLike = str | dt.datetime
+SERIES_ID = ["sid1", "sid2"]
 
 
 def select_series(
@@ -82,8 +88,8 @@ def distinct_samples(
 ) -> DataFrame:
     """One sample per series and time.
 
-    Output: ``series, name, service, ts_us, value``.  ``service`` is the label
-    value, NULL when absent.  Copies of a sample collapse in the map-side
+    Output: ``sid1, sid2, name, service, ts_us, value``.  ``service`` is the
+    label value, NULL when absent.  Copies of a sample collapse in the map-side
     partial aggregation, so a heavily re-delivered sample never lands whole
     in one task; when values differ the latest ``received_at`` wins.
 
@@ -95,8 +101,10 @@ def distinct_samples(
     rows = samples
     if drop_nan:
         rows = rows.where(~F.isnan(F.col("value")))
+    key = series_key(F.col("name"), F.col("labels"))
     rows = rows.select(
-        series_key(F.col("name"), F.col("labels")).alias("series"),
+        F.xxhash64(key).alias("sid1"),
+        F.xxhash64(F.lit("series"), key).alias("sid2"),
         F.col("name"),
         F.try_element_at(F.col("labels"), F.lit(label)).alias("service"),
         F.unix_micros(F.col("ts")).alias("ts_us"),
@@ -104,11 +112,30 @@ def distinct_samples(
         F.col("received_at"),
         *keep,
     )
-    return rows.groupBy("series", "name", "service", "ts_us", *keep).agg(
+    return rows.groupBy(*SERIES_ID, "name", "service", "ts_us", *keep).agg(
         F.max_by(F.col("value"), F.struct(F.col("received_at"), F.col("value"))).alias("value")
     )
 
 
+def series_names(samples: DataFrame) -> DataFrame:
+    """``sid1, sid2, series``: the text of each series id, one row per series.
+
+    Partially aggregated on the map side, so only one row per series and
+    task is shuffled.
+    """
+    key = series_key(F.col("name"), F.col("labels"))
+    return (
+        samples.select(F.xxhash64(key).alias("sid1"), F.xxhash64(F.lit("series"), key).alias("sid2"), key.alias("series"))
+        .groupBy(*SERIES_ID)
+        .agg(F.first("series").alias("series"))
+    )
+
+
+def with_series_names(result: DataFrame, samples: DataFrame) -> DataFrame:
+    """Attach the series text to a result keyed by series id."""
+    return result.join(series_names(samples), on=SERIES_ID, how="inner")
+
+
 def _ceil_div(num: Column, den: int) -> Column:
     # num >= 0 here, so integer ceil is exact
     return F.floor((num + F.lit(den - 1)) / F.lit(den)).cast("long")
@@ -140,7 +167,7 @@ def align_gauge(
     step_us, look_us = step_s * MICROS, lookback_s * MICROS
     keep = [scope] if scope else []
     near = samples.where((F.col("ts_us") > F.lit(start_us - look_us)) & (F.col("ts_us") < F.lit(end_us)))
-    w = Window.partitionBy("series", *keep).orderBy("ts_us")
+    w = Window.partitionBy(*SERIES_ID, *keep).orderBy("ts_us")
     owned = near.withColumn("next_us", F.lead("ts_us").over(w))
     scope_lo, scope_hi = _scope_bounds(scope, scope_s, start_us, end_us)
     lo = F.greatest(F.col("ts_us"), scope_lo)
@@ -150,14 +177,14 @@ def align_gauge(
         scope_hi,
     )
     return owned.select(
-        "series",
+        *SERIES_ID,
         "name",
         "service",
         *keep,
         F.explode(_ticks(lo, hi, start_us, step_us)).alias("i"),
         F.col("value").alias("valor"),
     ).select(
-        "series",
+        *SERIES_ID,
         "name",
         "service",
         *keep,
@@ -192,18 +219,18 @@ def counter_rate(
     to the range edges unless an edge is more than 1.1 average gaps away (then
     by half a gap), and never below a zero counter value.
 
-    Output: ``series, name, service, instante, rate``.
+    Output: ``sid1, sid2, name, service, instante, rate``.
     """
     start_us, end_us = epoch_micros(start), epoch_micros(end)
     step_us, range_us = step_s * MICROS, range_s * MICROS
     keep = [scope] if scope else []
     scope_lo, scope_hi = _scope_bounds(scope, scope_s, start_us, end_us)
     near = samples.where((F.col("ts_us") > F.lit(start_us - range_us)) & (F.col("ts_us") < F.lit(end_us)))
-    w = Window.partitionBy("series", *keep).orderBy("ts_us")
+    w = Window.partitionBy(*SERIES_ID, *keep).orderBy("ts_us")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_v = F.lag("value").over(w)
     ranked = near.select(
-        "series",
+        *SERIES_ID,
         "name",
         "service",
         *keep,
@@ -226,15 +253,15 @@ def counter_rate(
         F.transform(first_ticks, lambda i: F.struct(i.alias("i"), F.lit(False).alias("is_last"))),
     )
     exploded = ranked.select(
-        "series", "name", "service", *keep, F.explode(roles).alias("role"), "ts_us", "value", "total", "idx"
-    ).select("series", "name", "service", *keep, "role.i", "role.is_last", "ts_us", "value", "total", "idx")
+        *SERIES_ID, "name", "service", *keep, F.explode(roles).alias("role"), "ts_us", "value", "total", "idx"
+    ).select(*SERIES_ID, "name", "service", *keep, "role.i", "role.is_last", "ts_us", "value", "total", "idx")
 
     def pick(c: str, last: bool) -> Column:
         cond = F.col("is_last") if last else ~F.col("is_last")
         return F.max(F.when(cond, F.col(c))).alias(("l_" if last else "f_") + c)
 
     ends = (
-        exploded.groupBy("series", "name", "service", *keep, "i")
+        exploded.groupBy(*SERIES_ID, "name", "service", *keep, "i")
         .agg(*[pick(c, last) for c in ("ts_us", "value", "total", "idx") for last in (True, False)])
     )
     g = F.lit(start_us) + F.col("i") * F.lit(step_us)
@@ -254,7 +281,7 @@ def counter_rate(
     return (
         ends.where(F.col("l_idx").isNotNull() & F.col("f_idx").isNotNull() & (n >= F.lit(2)))
         .select(
-            "series",
+            *SERIES_ID,
             "name",
             "service",
             *keep,
@@ -289,10 +316,10 @@ def counter_resets(samples: DataFrame) -> DataFrame:
 
     Input: the output of :func:`distinct_samples` with NaN dropped.
     """
-    w = Window.partitionBy("series").orderBy("ts_us")
+    w = Window.partitionBy(*SERIES_ID).orderBy("ts_us")
     return (
         samples.withColumn("prev", F.lag("value").over(w))
-        .groupBy("series")
+        .groupBy(*SERIES_ID)
         .agg(
             F.count(F.lit(1)).alias("samples"),
             F.count(F.when(F.col("value") < F.col("prev"), F.lit(1))).alias("resets"),
@@ -306,6 +333,8 @@ __all__ = [
     "select_series",
     "clip",
     "distinct_samples",
+    "series_names",
+    "with_series_names",
     "align_gauge",
     "counter_rate",
     "sum_by_service",

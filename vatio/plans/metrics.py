@@ -132,7 +132,7 @@ def gauge_align(
     """Every gauge series on a 1-second grid, each tick taking the latest sample of the last 5 minutes."""
     chosen = ts.near(_samples(spark, tables_dir).where(F.col("name") == F.lit(name)), start, end, lookback_s)
     aligned = ts.align_gauge(ts.distinct_samples(chosen), start, end, step_s, lookback_s)
-    return aligned.select("series", "instante", "valor")
+    return ts.with_series_names(aligned, chosen).select("series", "instante", "valor")
 
 
 def counter_rate(
@@ -147,13 +147,14 @@ def counter_rate(
     """Per-second increase of every counter series at each tick over a 60-second range."""
     chosen = ts.near(_samples(spark, tables_dir).where(F.col("name") == F.lit(name)), start, end, range_s)
     rates = ts.counter_rate(ts.distinct_samples(chosen, drop_nan=True), start, end, step_s, range_s)
-    return rates.select("series", "instante", "rate")
+    return ts.with_series_names(rates, chosen).select("series", "instante", "rate")
 
 
 def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resets per counter series (names ending in ``_total``)."""
     counters = _samples(spark, tables_dir).where(F.col("name").endswith("_total"))
-    return ts.counter_resets(ts.distinct_samples(counters, drop_nan=True))
+    resets = ts.counter_resets(ts.distinct_samples(counters, drop_nan=True))
+    return ts.with_series_names(resets, counters).select("series", "samples", "resets", "first_ts", "last_ts")
 
 
 def memory_usage(
