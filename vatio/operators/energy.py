@@ -145,13 +145,15 @@ def dense_rank_ids(df: DataFrame, order: list[str], start: int | Column = 1, par
     partition count.  Same ids at any input split.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (
+    staged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint()
+        .persist()
     )
+    ranged = staged.checkpoint()
+    staged.unpersist()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -174,7 +176,8 @@ def energy_members(lines: DataFrame) -> DataFrame:
 def first_members(lines: DataFrame) -> DataFrame:
     """Per archive, the lines of its smallest-path ``generacion_energia.csv`` only."""
     members = energy_members(lines)
-    chosen = members.groupBy("archive").agg(F.min("member").alias("member"))
+    # distinct pairs first (a hash aggregate), so the string minimum sees one row per member
+    chosen = members.select("archive", "member").distinct().groupBy("archive").agg(F.min("member").alias("member"))
     return members.join(chosen, on=["archive", "member"], how="left_semi")
 
 
@@ -254,12 +257,25 @@ def validation_report(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("archive", "motivo").agg(F.count(F.lit(1)).alias("lineas"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and read it from there.
+
+    Used after expensive per-line parsing, so later filters and the sampling
+    of a range partitioning do not re-run the parse.
+    """
+    staged = df.persist()
+    done = staged.checkpoint()
+    staged.unpersist()
+    return done
+
+
 def new_readings(verdicts: DataFrame, energy: DataFrame) -> DataFrame:
     """Good lines as readings whose ids continue after the table's largest id, by (archive, line_no).
 
     The largest id is a scalar subquery, so no join is needed to apply it.
+    Verdicts are materialized once before ranking.
     """
-    good = verdicts.where(F.col("motivo") == F.lit(REASON_OK))
+    good = materialize(verdicts).where(F.col("motivo") == F.lit(REASON_OK))
     top = energy.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
     ranked = dense_rank_ids(good, ["archive", "line_no"], start=0)
     return ranked.select((F.col("id") + top + F.lit(1)).alias("id"), *DATA_COLUMNS)

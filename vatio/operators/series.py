@@ -112,23 +112,22 @@ def distinct_samples(
         F.col("received_at"),
         *keep,
     )
+    # fixed-width buffers (a double ordered by a long) keep this a hash aggregate
     return rows.groupBy(*SERIES_ID, "name", "service", "ts_us", *keep).agg(
-        F.max_by(F.col("value"), F.struct(F.col("received_at"), F.col("value"))).alias("value")
+        F.max_by(F.col("value"), F.unix_micros(F.col("received_at"))).alias("value")
     )
 
 
 def series_names(samples: DataFrame) -> DataFrame:
     """``sid1, sid2, series``: the text of each series id, one row per series.
 
-    Partially aggregated on the map side, so only one row per series and
-    task is shuffled.
+    A hash-based distinct, partially aggregated on the map side, so only one
+    row per series and task is shuffled.
     """
     key = series_key(F.col("name"), F.col("labels"))
-    return (
-        samples.select(F.xxhash64(key).alias("sid1"), F.xxhash64(F.lit("series"), key).alias("sid2"), key.alias("series"))
-        .groupBy(*SERIES_ID)
-        .agg(F.first("series").alias("series"))
-    )
+    return samples.select(
+        F.xxhash64(key).alias("sid1"), F.xxhash64(F.lit("series"), key).alias("sid2"), key.alias("series")
+    ).distinct()
 
 
 def with_series_names(result: DataFrame, samples: DataFrame) -> DataFrame:

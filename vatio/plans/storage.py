@@ -304,7 +304,7 @@ def ingest_archives(lines: DataFrame, table_folder: str, quarantine_folder: str)
     and text.  Returns the appended rows read back from the table.
     """
     spark = lines.sparkSession
-    verdicts = en.line_verdicts(lines).checkpoint()
+    verdicts = en.materialize(en.line_verdicts(lines))
     if verdicts.limit(1).count() == 0:
         raise NoEnergyMember("no archive holds a generacion_energia.csv member")
     energy = spark.read.parquet(table_folder)
