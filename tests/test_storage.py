@@ -109,3 +109,32 @@ def test_named_files_in_sub_folders(spark, tmp_path):
     written = write_named_files(df, "p", str(tmp_path), ["v"], ["n"])
     assert written == ["a/x.csv", "c/y.csv"]
     assert (tmp_path / "a" / "x.csv").read_text() == "a\nb\n"
+
+
+def test_upsert_later_file_wins_and_is_idempotent(spark, tmp_path):
+    schema = "file_path string, line_no int, instante string, contenedor string, metrica string, valor string, unidad string"
+    first = spark.createDataFrame([
+        ("/h/metricas_a.csv", 1, "2026-03-02 08:00:00", "k", "cpu_usage", "1", "percent"),
+        ("/h/metricas_a.csv", 2, "2026-03-02 08:00:01", "k", "cpu_usage", "2", "percent"),
+        ("/h/metricas_a.csv", 3, "bad time", "k", "cpu_usage", "3", "percent"),
+    ], schema)
+    later = spark.createDataFrame([
+        ("/h/metricas_b.csv", 1, "2026-03-02 08:00:00", "k", "cpu_usage", "NaN", "percent"),
+        ("/h/metricas_0.csv", 9, "2026-03-02 08:00:01", "k", "cpu_usage", "7", "percent"),
+    ], schema)
+    table, rejected = str(tmp_path / "t"), str(tmp_path / "r")
+    storage.upsert_history(first, table, rejected)
+    storage.upsert_history(later, table, rejected)
+    again = storage.upsert_history(later, table, rejected)
+    got = {(r["instante"].second, r["contenedor"]): r["valor"] for r in again.collect()}
+    assert len(got) == 2 and got[(1, "k")] == 2.0 and got[(0, "k")] != got[(0, "k")]
+    assert spark.read.parquet(rejected).count() == 1
+
+
+def test_upsert_job_matches_direct_merge(spark, data_dir):
+    from vatio.plans import history
+
+    tables = os.path.join(data_dir, "sf0.001")
+    a = sorted(map(str, storage.history_upsert(spark, tables).collect()))
+    b = sorted(map(str, history.history_upsert(spark, tables).collect()))
+    assert a == b

@@ -415,3 +415,57 @@ def external_table_register(spark: SparkSession, tables_dir: str) -> DataFrame:
             (catalog.METRICS_DB, catalog.FORECAST_TABLE): f"{root}/{catalog.FORECAST_TABLE}",
         },
     )
+
+
+# ---- keyed history table --------------------------------------------------------------
+
+UPSERT_KEYS = ["instante", "contenedor", "metrica"]
+
+
+def _latest_version(spark: SparkSession, table: str) -> str | None:
+    from vatio.sources.files import _fs
+
+    fs, path = _fs(spark, table)
+    if not fs.exists(path):
+        return None
+    versions = sorted(
+        s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith("v=")
+    )
+    return f"{table.rstrip('/')}/{versions[-1]}" if versions else None
+
+
+def read_keyed_history(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of the keyed history table."""
+    current = _latest_version(spark, table)
+    if current is None:
+        return spark.createDataFrame([], TYPED_SCHEMA)
+    return spark.read.parquet(current).select(*HISTORY_COLUMNS)
+
+
+def upsert_history(lines: DataFrame, table: str, rejected: str) -> DataFrame:
+    """Merge history lines into a keyed table: per (instante, contenedor, metrica) the greatest
+    (file_path, line_no) wins, even when its value is NULL or NaN.
+
+    The table keeps each row's source so later merges compare against it; a
+    merge writes a new version folder (readers of the old one are never
+    disturbed) and merging the same files again yields the same rows.  Lines
+    whose time does not parse are appended to ``rejected``.
+    """
+    spark = lines.sparkSession
+    hist.rejected_lines(lines).write.mode("append").parquet(rejected)
+    incoming = hist.typed_history(lines, keep_source=True).where(F.col("instante").isNotNull())
+    current = _latest_version(spark, table)
+    if current is not None:
+        incoming = spark.read.parquet(current).unionByName(incoming)
+    merged = hist.keep_last(incoming, UPSERT_KEYS, ["valor", "unidad", "file_path", "line_no"])
+    number = 1 if current is None else int(current.rsplit("v=", 1)[1]) + 1
+    merged.select(*HISTORY_COLUMNS, "file_path", "line_no").write.parquet(f"{table.rstrip('/')}/v={number:06d}")
+    return read_keyed_history(spark, table)
+
+
+def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all history files into a keyed table (twice: the second merge changes nothing)."""
+    folder = work_dir(spark, "keyed-history")
+    lines = load(spark, tables_dir, "metric_history")
+    upsert_history(lines, f"{folder}/table", f"{folder}/rejected")
+    return upsert_history(lines, f"{folder}/table", f"{folder}/rejected")
