@@ -1,10 +1,10 @@
-"""Constant names of the data contract.
+"""Constant names of the stored data.
 
 The stored column names and label values are Spanish, as written by the
 exporters and read by the reports; they are kept verbatim.
 """
 
-# Prometheus-style metric names of the raw samples.
+# Metric names of the raw scraped samples.
 MEMORY_GAUGE = "container_memory_usage_bytes"
 CPU_COUNTER = "container_cpu_usage_seconds_total"
 NET_RECEIVE_COUNTER = "container_network_receive_bytes_total"
