@@ -90,23 +90,33 @@ def export_windows(
     Returns the rows written by this call, read back, with ``window_name``.
     """
     spark = samples.sparkSession
-    if not window_starts:
-        return read_history_files(spark, folder, [])
     starts = sorted(to_utc(s) for s in window_starts)
+    if stored_names is not None and starts:
+        # resolve stored windows on the short list of requested names, so the
+        # large side is never joined (a window's rows all share one key)
+        names = {stamp_name(s, window_s): s for s in starts}
+        taken = {
+            r[0]
+            for r in stored_names.where(F.col("file_name").isin(list(names))).select("file_name").distinct().collect()
+        }
+        starts = [s for n, s in sorted(names.items()) if n not in taken]
+    if not starts:
+        return read_history_files(spark, folder, [])
     lo, hi = starts[0], starts[-1] + dt.timedelta(seconds=window_s)
     rows = build_history(samples, lo, hi, step_s, pattern)
-    wanted = {epoch_micros(s) for s in starts}
+    wanted = [epoch_micros(s) for s in starts]
     start_us = F.unix_micros(floor_time("instante", window_s))
-    rows = rows.where(start_us.isin(list(wanted)))
-    if stored_names is not None:
-        start = floor_time("instante", window_s)
-        end = F.timestamp_micros(F.unix_micros(start) + F.lit(window_s * MICROS))
-        rows = rows.withColumn("file_name", F.concat(window_name(start, end), F.lit(".csv")))
-        rows = rows.join(stored_names.select("file_name"), on="file_name", how="left_anti").drop("file_name")
+    rows = rows.where(start_us.isin(wanted))
     written = write_history_windows(rows, folder, window_s)
     return read_history_files(spark, folder, written)
 
 
+def stamp_name(start: dt.datetime, window_s: int = win.WINDOW_S) -> str:
+    """File name of the window starting at ``start``."""
+    end = to_utc(start) + dt.timedelta(seconds=window_s)
+    return f"{HISTORY_FILE_PREFIX}{stamp_text(start)}_{stamp_text(end)}.csv"
+
+
 def last_window_export(
     samples: DataFrame,
     as_of: str | dt.datetime,
