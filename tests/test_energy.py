@@ -130,3 +130,19 @@ def test_load_csv_binds_by_position(spark, tmp_path):
         (dt.datetime(2024, 1, 1, 11), None, Decimal("2.000"), 11, 7),
         (dt.datetime(2024, 1, 1, 12), Decimal("3.000"), None, 12, 7),
     ]
+
+
+def test_zipped_csv_takes_first_member(spark, tmp_path):
+    import zipfile
+
+    from vatio.sources.archives import load_zipped_csv
+
+    # made-up archive: the data member, a second copy in a later folder, and a text member
+    with zipfile.ZipFile(tmp_path / "planta.zip", "w") as zf:
+        zf.writestr("a/generacion_energia.csv", "﻿fecha,consumo,generacion,hora_dia,idexcel\n2024-01-01 10:00:00,1.5,2.0,10,7\r\n\n")
+        zf.writestr("b/generacion_energia.csv", "fecha,consumo,generacion,hora_dia,idexcel\n2024-01-02 10:00:00,9,9,10,7\n")
+        zf.writestr("leeme.txt", "hola\n")
+    rows = load_zipped_csv(spark, str(tmp_path), relative_to=str(tmp_path)).collect()
+    assert [(r["archive"], r["member"], r["line_no"], r["consumo"], r["hora_dia"]) for r in rows] == [
+        ("/planta.zip", "a/generacion_energia.csv", 2, Decimal("1.500"), 10)
+    ]

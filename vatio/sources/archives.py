@@ -52,3 +52,14 @@ def archive_lines(
         root = re.escape(relative_to.rstrip("/").removeprefix("file:"))
         lines = lines.withColumn("archive", F.regexp_replace("archive", "^(file:)?(//)?" + root, ""))
     return lines
+
+
+def load_zipped_csv(spark: SparkSession, folder: str | list[str], relative_to: str | None = None) -> DataFrame:
+    """Typed rows of each archive's first ``generacion_energia.csv`` member (smallest member path).
+
+    Header skipped, blank lines skipped, fields bound by position with bad
+    fields as NULL; ``archive, member, line_no`` identify the source line.
+    """
+    from vatio.operators.energy import csv_rows, first_members
+
+    return csv_rows(first_members(archive_lines(spark, folder, relative_to=relative_to)))
