@@ -10,7 +10,8 @@ Spark's watermark is defined on the grouping time, whereas here windows are
 by ``ts`` and closing is by ``received_at``, so the job keeps its own small
 state with ``foreachBatch``: every micro-batch stores its samples (partitioned
 by window and batch), records its newest arrival and the windows it touched,
-then emits the windows that became closed.  Every write is keyed by the batch
+then emits the windows that became closed.  The newest arrival so far is the
+maximum recorded over the touched windows of all batches up to this one.  Every write is keyed by the batch
 id (dynamic partition overwrite) or write-once (history files), so a batch
 replayed after a failure or restart rewrites the same output, and the query
 checkpoint guarantees each input file is read exactly once.
@@ -81,22 +82,22 @@ def process_batch(spark: SparkSession, job: WindowJob, batch: DataFrame, batch_i
                 job.quarantine,
                 "batch_id",
             )
+        # the windows this batch touched, each with the batch's newest arrival
+        newest_here = tagged.agg(F.max(F.unix_micros("received_at"))).scalar()
         _overwrite(
-            tagged.groupBy("batch_id").agg(F.max(F.unix_micros("received_at")).alias("newest")),
-            f"{job.state}/progress",
+            tagged.select("wstart", "batch_id").distinct().withColumn("newest", newest_here),
+            f"{job.state}/seen",
             "batch_id",
         )
-        _overwrite(tagged.select("wstart", "batch_id").distinct(), f"{job.state}/seen", "batch_id")
     finally:
         tagged.unpersist()
 
-    progress = _read(spark, f"{job.state}/progress", "newest long, batch_id int").where(
+    seen = _read(spark, f"{job.state}/seen", "wstart long, newest long, batch_id int").where(
         F.col("batch_id") <= F.lit(batch_id)
     )
-    newest = progress.agg(F.max("newest")).first()[0]
+    newest = seen.agg(F.max("newest")).first()[0]
     if newest is None:
         return []
-    seen = _read(spark, f"{job.state}/seen", "wstart long, batch_id int").where(F.col("batch_id") <= F.lit(batch_id))
     emitted = _read(spark, f"{job.state}/emitted", "wstart long, batch_id int").where(
         F.col("batch_id") < F.lit(batch_id)
     )
