@@ -214,3 +214,18 @@ def range_response_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 def range_reply_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies whose status is not success, malformed ones included."""
     return rp.failed_replies(load(spark, tables_dir, "range_replies"))
+
+
+def network_peak(
+    spark: SparkSession, tables_dir: str, start: TimeLike = START, end: TimeLike = END, step_s: int = 1, pattern: str = ".+"
+) -> DataFrame:
+    """Highest received and sent bytes per second per container over a range, and when it happened."""
+    rates = network_rate_of(_samples(spark, tables_dir), start, end, step_s, pattern)
+    return (
+        rates.groupBy("contenedor", "direccion")
+        .agg(
+            F.max("bytes_por_segundo").alias("pico_bytes_por_segundo"),
+            F.max_by("instante", F.col("bytes_por_segundo")).alias("instante_pico"),
+        )
+        .orderBy(F.asc_nulls_last("contenedor"), "direccion")
+    )
