@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vatio.functions.timefmt import MICROS, epoch_micros, parse_text_time, ts_lit
+from vatio.session import reliable_checkpoint
 
 DATA_COLUMNS = ["fecha", "consumo", "generacion", "hora_dia", "idexcel"]
 TABLE_COLUMNS = ["id"] + DATA_COLUMNS
@@ -101,12 +102,10 @@ def augment(
     size ``k``, checked here.  Output columns: ``_row`` (0-based) and the data.
     """
     spark = seeds.sparkSession
-    indexed = seeds.select(
-        *DATA_COLUMNS, F.row_number().over(Window.orderBy("_key", "id")).alias("_pos")
-    ) if "_key" in seeds.columns else seeds.withColumn(
-        "_pos", F.row_number().over(Window.orderBy("id"))
-    ).select(*DATA_COLUMNS, "_pos")
-    indexed = indexed.checkpoint()
+    # at most k rows: the unpartitioned window and the broadcast below are bounded by the sample size
+    indexed = reliable_checkpoint(
+        seeds.withColumn("_pos", F.row_number().over(Window.orderBy("id"))).select(*DATA_COLUMNS, "_pos")
+    )
     count = indexed.count()
     if count > 100_000:
         raise ValueError(f"{count} seed rows is too many to broadcast")
@@ -145,15 +144,12 @@ def dense_rank_ids(df: DataFrame, order: list[str], start: int | Column = 1, par
     partition count.  Same ids at any input split.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    staged = (
+    ranged = reliable_checkpoint(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .persist()
     )
-    ranged = staged.checkpoint()
-    staged.unpersist()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -263,10 +259,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Used after expensive per-line parsing, so later filters and the sampling
     of a range partitioning do not re-run the parse.
     """
-    staged = df.persist()
-    done = staged.checkpoint()
-    staged.unpersist()
-    return done
+    return reliable_checkpoint(df)
 
 
 def new_readings(verdicts: DataFrame, energy: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ from vatio.operators import history as hist
 from vatio.operators import windows as win
 from vatio.operators.history import HISTORY_COLUMNS
 from vatio.plans.metrics import build_history
-from vatio.session import work_dir
+from vatio.session import reliable_checkpoint, work_dir
 from vatio.sources import catalog, jdbc
 from vatio.sources import replies as rp
-from vatio.sources.files import read_named_files, write_named_files
+from vatio.sources.files import TEXT_OPTIONS, write_named_files
 from vatio.sources.history_files import TYPED_SCHEMA
 from vatio.sources.tables import load
 
@@ -55,8 +55,6 @@ def read_history_files(spark: SparkSession, folder: str, names: list[str]) -> Da
 
 
 def _text_read_options() -> dict[str, str]:
-    from vatio.sources.files import TEXT_OPTIONS
-
     return dict(TEXT_OPTIONS)
 
 
@@ -223,7 +221,7 @@ def run_forecast(
     if regular.limit(1).count() == 0:
         raise ForecastJobError("no history file to train on")
     clean = hist.clean_cpu(lines)
-    fit = fc.fit_trend(hist.keep_last(clean, ["contenedor", "instante"], ["valor"])).checkpoint()
+    fit = reliable_checkpoint(fc.fit_trend(hist.keep_last(clean, ["contenedor", "instante"], ["valor"])))
     counts = fit.agg(
         F.coalesce(F.sum("muestras"), F.lit(0)).alias("dedup"),
         F.count(F.when(F.col("muestras") >= F.lit(min_samples), 1)).alias("eligible"),

@@ -7,7 +7,6 @@ local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,6 +56,16 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (a lineage cut that survives lost executors).
+
+    The rows are persisted first, so writing the checkpoint does not compute
+    them a second time.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    staged = df.persist()
+    done = staged.checkpoint()
+    staged.unpersist()
+    return done
