@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vatio.functions.names import CPU_METRIC, CPU_UNIT, DEFAULT_MODEL
@@ -197,3 +197,39 @@ def accuracy(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
         F.avg(F.abs(diff)).alias("error_medio_abs"),
         F.avg(diff).alias("sesgo"),
     )
+
+
+def compare_last_runs(forecasts: DataFrame) -> DataFrame:
+    """Per container in both of the two newest runs: slope and mean prediction before and now.
+
+    The two run times are a top-2 of the distinct run times (two rows,
+    broadcast); per-run figures come from the distinct stored rows, so a
+    copied run file does not weigh twice.
+    """
+    runs = forecasts.select("generado_en").distinct().orderBy(F.desc("generado_en")).limit(2)
+    ranked = runs.select("generado_en", F.row_number().over(Window.orderBy(F.desc("generado_en"))).alias("_pos"))
+    per_run = (
+        forecasts.select(*FORECAST_COLUMNS)
+        .distinct()
+        .join(F.broadcast(ranked), on="generado_en", how="inner")
+        .groupBy("_pos", "contenedor")
+        .agg(F.max("pendiente_pct_min").alias("_slope"), F.avg("valor_predicho").alias("_mean"))
+    )
+    now = per_run.where(F.col("_pos") == 1).select(
+        "contenedor", F.col("_slope").alias("pendiente_actual"), F.col("_mean").alias("media_actual")
+    )
+    before = per_run.where(F.col("_pos") == 2).select(
+        "contenedor", F.col("_slope").alias("pendiente_anterior"), F.col("_mean").alias("media_anterior")
+    )
+    return (
+        before.join(now, on="contenedor", how="inner")
+        .select(
+            "contenedor",
+            "pendiente_anterior",
+            "pendiente_actual",
+            (F.col("pendiente_actual") - F.col("pendiente_anterior")).alias("cambio_pendiente"),
+            F.round("media_anterior", 3).alias("media_anterior"),
+            F.round("media_actual", 3).alias("media_actual"),
+        )
+        .orderBy("contenedor")
+    )

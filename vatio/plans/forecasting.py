@@ -90,3 +90,8 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of stored predictions against the CPU later observed, per run and container."""
     actuals = hist.dedup_cpu(_lines(spark, tables_dir))
     return fc.accuracy(_forecasts(spark, tables_dir), actuals)
+
+
+def forecast_run_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each container's slope and mean prediction changed between the two newest runs."""
+    return fc.compare_last_runs(_forecasts(spark, tables_dir))
