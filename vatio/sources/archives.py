@@ -7,36 +7,42 @@ through Arrow batches, so no archive passes through the Spark driver.
 
 from __future__ import annotations
 
-import io
 import re
-import zipfile
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINES_SCHEMA = "archive string, member string, line_no int, line string"
 
 
-def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = {"archive": [], "member": [], "line_no": [], "line": []}
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    text = zf.read(info).decode("utf-8", errors="replace")
-                    parts = text.split("\n")
-                    if parts and parts[-1] == "":
-                        parts.pop()
-                    rows["archive"].extend([path] * len(parts))
-                    rows["member"].extend([info.filename] * len(parts))
-                    rows["line_no"].extend(range(1, len(parts) + 1))
-                    rows["line"].extend(parts)
-            if rows["line"]:
-                yield pd.DataFrame(rows).astype({"line_no": "int32"})
+def _member_lines():
+    """The per-task reader, built as a closure so it ships by value to the Python workers."""
+
+    def read(batches):
+        import io
+        import zipfile
+
+        import pandas as pd
+
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = {"archive": [], "member": [], "line_no": [], "line": []}
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in zf.infolist():
+                        if info.is_dir():
+                            continue
+                        text = zf.read(info).decode("utf-8", errors="replace")
+                        parts = text.split("\n")
+                        if parts and parts[-1] == "":
+                            parts.pop()
+                        rows["archive"].extend([path] * len(parts))
+                        rows["member"].extend([info.filename] * len(parts))
+                        rows["line_no"].extend(range(1, len(parts) + 1))
+                        rows["line"].extend(parts)
+                if rows["line"]:
+                    yield pd.DataFrame(rows).astype({"line_no": "int32"})
+
+    return read
 
 
 def archive_lines(
@@ -47,7 +53,7 @@ def archive_lines(
     ``relative_to`` strips a folder prefix from the reported archive paths.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    lines = files.mapInPandas(_archive_lines, LINES_SCHEMA)
+    lines = files.mapInPandas(_member_lines(), LINES_SCHEMA)
     if relative_to is not None:
         root = re.escape(relative_to.rstrip("/").removeprefix("file:"))
         lines = lines.withColumn("archive", F.regexp_replace("archive", "^(file:)?(//)?" + root, ""))
