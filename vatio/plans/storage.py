@@ -472,8 +472,7 @@ def upsert_history(lines: DataFrame, table: str, rejected: str) -> DataFrame:
 
 
 def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all history files into a keyed table (twice: the second merge changes nothing)."""
+    """Merge all history files into a new keyed table and read it back."""
     folder = work_dir(spark, "keyed-history")
     lines = load(spark, tables_dir, "metric_history")
-    upsert_history(lines, f"{folder}/table", f"{folder}/rejected")
     return upsert_history(lines, f"{folder}/table", f"{folder}/rejected")
