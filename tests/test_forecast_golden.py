@@ -100,3 +100,18 @@ def test_latest_run_is_global(spark):
             (new, new, "b", "cpu_usage", 2.0, "percent", "m", 0.1)]
     latest = fc.latest_run(spark.createDataFrame(rows, schema))
     assert sorted(r["contenedor"] for r in latest.collect()) == ["b", "b"]
+
+
+def test_history_gaps_ignore_repeats_across_files(spark):
+    rows = [
+        ("/h/metricas_a.csv", 1, "2026-03-02 08:00:00", "k", "cpu_usage", "1", "percent"),
+        ("/h/metricas_a.csv", 2, "2026-03-02 08:00:30", "k", "cpu_usage", "1", "percent"),
+        ("/h/metricas_b.csv", 1, "2026-03-02 08:00:30", "k", "cpu_usage", "2", "percent"),
+        ("/h/metricas_b.csv", 2, "2026-03-02 08:02:31", "k", "cpu_usage", "2", "percent"),
+        ("/h/metricas_b.csv", 3, "2026-03-02 08:03:31", "k", "cpu_usage", "2", "percent"),
+        ("/h/metricas_b.csv", 4, "2026-03-02 08:09:00", "k", "memory_usage", "2", "MiB"),
+        ("/h/metricas_c.csv.tmp", 1, "2026-03-02 08:01:00", "k", "cpu_usage", "2", "percent"),
+    ]
+    out = [(r["metrica"], r["desde"].strftime("%H:%M:%S"), r["hasta"].strftime("%H:%M:%S"), r["segundos"])
+           for r in hist.gaps(lines(spark, rows)).collect()]
+    assert out == [("cpu_usage", "08:00:30", "08:02:31", 121)]

@@ -113,3 +113,35 @@ def upsert_latest(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Regular lines whose time does not parse; they cannot be keyed."""
     return regular_lines(lines).where(parse_text_time("instante").isNull())
+
+
+def gaps(lines: DataFrame, min_gap_s: int = 60) -> DataFrame:
+    """Stretches longer than ``min_gap_s`` with no stored row, per container and metric.
+
+    Times are first reduced to distinct instants per (contenedor, metrica) —
+    at most one per second of the stored span, however many files repeat
+    them — and only then ordered with ``lag``.
+    """
+    from pyspark.sql import Window
+
+    instants = (
+        typed_history(lines)
+        .where(F.col("instante").isNotNull())
+        .select("contenedor", "metrica", "instante")
+        .distinct()
+    )
+    w = Window.partitionBy("contenedor", "metrica").orderBy("instante")
+    previous = F.lag("instante").over(w)
+    seconds = F.unix_seconds(F.col("instante")) - F.unix_seconds(F.col("desde"))
+    return (
+        instants.withColumn("desde", previous)
+        .where(F.col("desde").isNotNull())
+        .select(
+            "contenedor",
+            "metrica",
+            "desde",
+            F.col("instante").alias("hasta"),
+            seconds.alias("segundos"),
+        )
+        .where(F.col("segundos") > F.lit(min_gap_s))
+    )

@@ -142,3 +142,8 @@ def container_resource_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def history_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History lines set aside by the keyed merge because their time does not parse."""
     return hist.rejected_lines(_lines(spark, tables_dir))
+
+
+def history_gaps(spark: SparkSession, tables_dir: str, min_gap_s: int = 60) -> DataFrame:
+    """Stretches of the stored history longer than a minute with no row, per container and metric."""
+    return hist.gaps(_lines(spark, tables_dir), min_gap_s)
