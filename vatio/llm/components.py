@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vatio.llm.tasks import map_batches, send_package
@@ -146,6 +146,24 @@ def link_families(members: DataFrame, percent: int) -> DataFrame:
     return links.union(first).union(compare(again.select("part", *columns)))
 
 
+class Sieve:
+    """A fixed-size filter of 64-bit ids: it passes all that it was made of, and few others."""
+
+    WORDS = 1 << 18
+
+    def __init__(self, ids: DataFrame, spread: Column | None = None):
+        """``spread`` (by default a hash of ``id``) is what ``passes`` is given later."""
+        spread = F.xxhash64("id") if spread is None else spread
+        bit = F.expr("shiftleft(1L, cast(h & 63 as int))")
+        rows = ids.select(spread.alias("h")).groupBy(F.pmod(F.shiftright("h", 6), F.lit(self.WORDS)).alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
+        self.words = np.zeros(self.WORDS, np.int64)
+        for row in rows:
+            self.words[row["word"]] = row["bits"]
+
+    def passes(self, spread: np.ndarray) -> np.ndarray:
+        return self.words[(spread >> 6) % self.WORDS] >> (spread & 63) & 1 == 1
+
+
 def bucket_links(rows: DataFrame) -> DataFrame:
     """``rows(bucket, id)`` as links ``a, b`` from each member of a bucket to one other, without gathering buckets.
 

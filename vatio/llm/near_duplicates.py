@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatio.llm.arrays import int64, mix, shingles, words
-from vatio.llm.components import connected_components, link_families, roots
+from vatio.llm.components import Sieve, connected_components, link_families, roots
 from vatio.llm.tasks import map_batches, send_package
 from vatio.session import reliable_checkpoint
 
@@ -142,13 +142,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     families = connected_components(candidate_links(sets, percent / 100)).withColumnRenamed("component", "family")
     families = reliable_checkpoint(families)
 
+    sieve = Sieve(families)
+
     def items(batch: pa.RecordBatch) -> pa.RecordBatch:
+        batch = batch.filter(pa.array(sieve.passes(batch["spread"].to_numpy())))
         hashes, offsets = words(batch["text"])
         found = [shingles(hashes[a:b], shingle_words).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-        return pa.record_batch([batch["family"], batch["id"], pa.array(found, pa.binary())], ["family", "id", "items"])
+        return pa.record_batch([batch["id"], pa.array(found, pa.binary())], ["id", "items"])
 
-    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).join(families, "id")
-    members = reliable_checkpoint(map_batches(texts, items, "family bigint, id bigint, items binary"))
+    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
+    members = map_batches(texts.withColumn("spread", F.xxhash64("id")), items, "id bigint, items binary")
+    members = reliable_checkpoint(members.join(families, "id").select("family", "id", "items"))
     copies = full.join(full.groupBy("content").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1"), "content")
     links = link_families(members, percent).union(copies.select(F.col("id").alias("a"), "b"))
     label = connected_components(links)
