@@ -29,19 +29,28 @@ from vatio.session import reliable_checkpoint
 #: Places of a signature, and the independent trees; together they miss a pair at 80 % about once in 1,000.
 PLACES, TREES = 64, 12
 #: Nodes up to this size are compared exhaustively; at DEPTH, all that still share a node are one family.
-LEAF, DEPTH = 256, 10
+LEAF, DEPTH = 2048, 5
 #: Shares of equal signature places from which two may be similar, may share a similar third, or need no more branches.
 MAYBE, RELATED, CLOSE = 0.6, 0.4, 0.75
 
 
-def _random(*seed: int) -> np.random.Generator:
-    return np.random.default_rng(seed)
+FACTORS = np.random.default_rng(1).integers(1, 1 << 62, PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Items whose signatures are computed together.
+SPAN = 1 << 15
 
 
-def signature(items: np.ndarray) -> np.ndarray:
-    """The smallest of the items' hashes under each hash function."""
-    factors = _random(1).integers(1, 1 << 62, PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
-    return np.array([((items * f) >> np.uint64(32)).min() for f in factors], np.uint32)
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """For each non-empty set, the smallest of its items' hashes under each hash function."""
+    out = np.empty((len(sets), PLACES), np.uint32)
+    ends = np.cumsum([len(s) for s in sets])
+    i = 0
+    while i < len(sets):
+        j = max(i + 1, int(np.searchsorted(ends, ends[i] + SPAN)))
+        items, at = np.concatenate(sets[i:j]), np.concatenate([[0], ends[i : j - 1] - (ends[i] - len(sets[i]))])
+        for k, factor in enumerate(FACTORS):
+            out[i:j, k] = np.minimum.reduceat(items * factor, at) >> np.uint64(32)
+        i = j
+    return out
 
 
 def branch(signatures: np.ndarray, nodes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +74,8 @@ def sketches(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, offsets = words(batch["text"])
         sets = [shingles(hashes[a:b], size) for a, b in zip(offsets[:-1], offsets[1:])]
-        columns = [[len(s) for s in sets], [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], [signature(s).tobytes() if len(s) else None for s in sets]]
+        found = iter(signatures([s for s in sets if len(s)]))
+        columns = [[len(s) for s in sets], [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], [next(found).tobytes() if len(s) else None for s in sets]]
         return pa.record_batch([batch["id"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary())))], ["id", "n_shingles", "content", "signature"])
 
     return map_batches(docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")), sketch, "id bigint, n_shingles bigint, content binary, signature binary")
