@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.min("b").alias("m"))
 
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = reliable_checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = links.union(links.select("b", "a"))
