@@ -34,7 +34,7 @@ def test_flatten_points(spark):
 
 
 def test_earliest_reply_wins_and_end_is_open(spark):
-    used = rp.first_replies(rp.flatten(replies(spark))).collect()
+    used = rp.window_points(rp.flatten(rp.first_replies(replies(spark)))).collect()
     assert {r["reply_id"] for r in used} == {1}
     assert len(used) == 3 and all(r["instante"] < T1 for r in used)
     assert {r["window_name"] for r in used} == {"metricas_20260302T080000Z_20260302T080500Z"}

@@ -38,9 +38,6 @@ DEFAULT_MODEL = "regresion_lineal_r"
 HISTORY_FILE_PREFIX = "metricas_"
 FORECAST_FILE_PREFIX = "prediccion_cpu_"
 
-# Default container names the exporter selects.
-DEFAULT_CONTAINERS = ["Nodo-principal", "mysql-practica", "hive", "datos-1", "datos-2"]
-
 # Time layouts: text times in files, and compact stamps in file names.
 TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 STAMP_FORMAT = "yyyyMMdd'T'HHmmss'Z'"

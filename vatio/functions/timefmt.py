@@ -17,10 +17,6 @@ def parse_text_time(col: Column | str) -> Column:
     return F.try_to_timestamp(F.col(col) if isinstance(col, str) else col, F.lit(TEXT_TIME_FORMAT))
 
 
-def format_text_time(col: Column | str) -> Column:
-    return F.date_format(col, TEXT_TIME_FORMAT)
-
-
 def stamp(col: Column | str) -> Column:
     """Compact UTC stamp used in file names, e.g. ``20260302T080000Z``."""
     return F.date_format(col, STAMP_FORMAT)

@@ -111,7 +111,7 @@ def augment(
         raise ValueError(f"{count} seed rows is too many to broadcast")
     rows = spark_range if spark_range is not None else spark.range(n)
     if count == 0:
-        return rows.limit(0).select(F.col("id").alias("_row"), *[F.lit(None).alias(c) for c in DATA_COLUMNS])
+        return rows.limit(0).select(F.col("id").alias("_row"), *[F.lit(None).cast(seeds.schema[c].dataType).alias(c) for c in DATA_COLUMNS])
     r = F.col("id")
     picks = rows.select(
         r.alias("_row"),

@@ -225,7 +225,7 @@ def network_peak(
         rates.groupBy("contenedor", "direccion")
         .agg(
             F.max("bytes_por_segundo").alias("pico_bytes_por_segundo"),
-            F.max_by("instante", F.col("bytes_por_segundo")).alias("instante_pico"),
+            F.max_by("instante", F.struct("bytes_por_segundo", -F.unix_micros("instante"))).alias("instante_pico"),
         )
         .orderBy(F.asc_nulls_last("contenedor"), "direccion")
     )

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatio.functions.names import DEFAULT_MODEL, FORECAST_FILE_PREFIX, HISTORY_FILE_PREFIX
+from vatio.functions.names import DEFAULT_MODEL, FORECAST_FILE_PREFIX, HISTORY_FILE_PREFIX, TEXT_TIME_FORMAT
 from vatio.functions.timefmt import MICROS, epoch_micros, floor_time, stamp, stamp_text, to_utc, window_name
 from vatio.operators import energy as en
 from vatio.operators import forecast as fc
@@ -23,7 +23,7 @@ from vatio.plans.metrics import build_history
 from vatio.session import reliable_checkpoint, work_dir
 from vatio.sources import catalog, jdbc
 from vatio.sources import replies as rp
-from vatio.sources.files import TEXT_OPTIONS, write_named_files
+from vatio.sources.files import TEXT_OPTIONS, exists, write_named_files
 from vatio.sources.history_files import TYPED_SCHEMA
 from vatio.sources.tables import load
 
@@ -38,7 +38,7 @@ ENERGY_JDBC_TYPES = (
     "id BIGINT, fecha TIMESTAMP, consumo DECIMAL(10,3), generacion DECIMAL(10,3), hora_dia INTEGER, idexcel INTEGER"
 )
 HISTORY_ORDER = ["instante", "metrica", "contenedor"]
-UNQUOTED = {"quote": ""}
+UNQUOTED = {"quote": ""}  # for reading; a writer would put another character around some fields
 
 
 # ---- history windows ------------------------------------------------------------
@@ -150,7 +150,7 @@ def backfill(
 
 def export_replies(replies: DataFrame, folder: str) -> DataFrame:
     """Rebuild window files from saved replies: the earliest successful reply per window and metric."""
-    points = rp.first_replies(rp.flatten(replies))
+    points = rp.window_points(rp.flatten(rp.first_replies(replies)))
     named = points.withColumn("file_name", F.concat(F.col("window_name"), F.lit(".csv")))
     written = write_named_files(named, "file_name", folder, HISTORY_COLUMNS, HISTORY_ORDER, replace=False)
     return read_history_files(replies.sparkSession, folder, written)
@@ -160,18 +160,28 @@ def export_replies(replies: DataFrame, folder: str) -> DataFrame:
 
 
 def store_forecasts(forecasts: DataFrame, folder: str) -> list[str]:
-    """One unquoted, headerless file per run; rewriting a run replaces only its file."""
-    named = forecasts.withColumn(
-        "file_name", F.concat(F.lit(FORECAST_FILE_PREFIX), stamp("generado_en"), F.lit(".csv"))
-    )
+    """One unquoted, headerless file per run; rewriting a run replaces only its file.
+
+    NULL and empty fields are both empty.  A field that holds a comma or a line break cannot be written
+    unquoted and fails the job.
+    """
+    times = {"generado_en", "instante_prediccion"}
+    fields = [
+        F.coalesce(F.date_format(c, TEXT_TIME_FORMAT) if c in times else F.col(c).cast("string"), F.lit(""))
+        for c in fc.FORECAST_COLUMNS
+    ]
+    fits = F.forall(F.array(*fields), lambda x: ~x.rlike("[,\\r\\n]"))
+    refused = F.raise_error(F.concat(F.lit("a field holds a comma or a line break: "), F.concat_ws("|", *fields)))
+    name = F.concat(F.lit(FORECAST_FILE_PREFIX), stamp("generado_en"), F.lit(".csv"))
+    named = forecasts.withColumns({"file_name": name, "line": F.when(fits, F.concat_ws(",", *fields)).otherwise(refused)})
     return write_named_files(
         named,
         "file_name",
         folder,
-        fc.FORECAST_COLUMNS,
+        ["line"],
         ["contenedor", "instante_prediccion"],
         replace=True,
-        options=UNQUOTED,
+        fmt="text",
     )
 
 
@@ -413,8 +423,15 @@ def energy_db_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def external_table_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the three external tables over their folders and list them."""
+    """Write energy, history and forecasts as headerless text, register each folder as an external table, list them.
+
+    A table that exists already stays where it is.
+    """
     root = work_dir(spark, "warehouse")
+    write_snapshot(load(spark, tables_dir, "energy_readings"), f"{root}/{catalog.ENERGY_TABLE}")
+    rows = hist.typed_history(load(spark, tables_dir, "metric_history")).select(*HISTORY_COLUMNS)
+    rows.write.options(**_text_read_options()).csv(f"{root}/{catalog.HISTORY_TABLE}")
+    store_forecasts(load(spark, tables_dir, "cpu_forecasts"), f"{root}/{catalog.FORECAST_TABLE}")
     return catalog.register_all(
         spark,
         {
@@ -437,7 +454,9 @@ def _latest_version(spark: SparkSession, table: str) -> str | None:
     if not fs.exists(path):
         return None
     versions = sorted(
-        s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith("v=")
+        s.getPath().getName()
+        for s in fs.listStatus(path)
+        if s.getPath().getName().startswith("v=") and exists(spark, f"{s.getPath().toString()}/_SUCCESS")
     )
     return f"{table.rstrip('/')}/{versions[-1]}" if versions else None
 
@@ -457,16 +476,23 @@ def upsert_history(lines: DataFrame, table: str, rejected: str) -> DataFrame:
     The table keeps each row's source so later merges compare against it; a
     merge writes a new version folder (readers of the old one are never
     disturbed) and merging the same files again yields the same rows.  Lines
-    whose time does not parse are appended to ``rejected``.
+    whose time does not parse are added to ``rejected``, each once.  A version
+    whose write did not finish is passed over.
     """
     spark = lines.sparkSession
-    hist.rejected_lines(lines).write.mode("append").parquet(rejected)
+    refused = hist.rejected_lines(lines)
+    if exists(spark, rejected):
+        known = spark.read.parquet(rejected)
+        refused = refused.join(known, ["file_path", "line_no"], "left_anti").select(refused.columns)
+    refused.write.mode("append").parquet(rejected)
     incoming = hist.typed_history(lines, keep_source=True).where(F.col("instante").isNotNull())
     current = _latest_version(spark, table)
     if current is not None:
         incoming = spark.read.parquet(current).unionByName(incoming)
     merged = hist.keep_last(incoming, UPSERT_KEYS, ["valor", "unidad", "file_path", "line_no"])
     number = 1 if current is None else int(current.rsplit("v=", 1)[1]) + 1
+    while exists(spark, f"{table.rstrip('/')}/v={number:06d}"):
+        number += 1
     merged.select(*HISTORY_COLUMNS, "file_path", "line_no").write.parquet(f"{table.rstrip('/')}/v={number:06d}")
     return read_keyed_history(spark, table)
 

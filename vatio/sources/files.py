@@ -4,9 +4,9 @@ Spark writes a folder of part files per output.  To give each window or run
 exactly one file with its own name, rows are hash-partitioned by name (one
 task writes each name, sorted within the task), written to a staging folder
 with ``partitionBy``, and each single part file is then renamed to its final
-name.  A rename is atomic on HDFS and object-store committers alike, so a
-file either exists whole or not at all, and "write once" is a check on the
-final name.  Only the staging folder this run created is removed.
+name.  "Write once" is a check on the final name before the rename, so one job
+at a time should write a folder.  Only the staging folder this run created is
+removed, and only after every file has its name.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ TEXT_OPTIONS = {
     "negativeInf": "-Inf",
     "nanValue": "NaN",
     "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -74,7 +76,11 @@ def _rename(spark: SparkSession, src: str, dst: str, replace: bool) -> bool:
     if fs.exists(dst_path):
         return False
     fs.mkdirs(dst_path.getParent())
-    return bool(fs.rename(src_path, dst_path))
+    if fs.rename(src_path, dst_path):
+        return True
+    if fs.exists(dst_path):
+        return False
+    raise OSError(f"could not rename {src} to {dst}; its rows are still there")
 
 
 def write_named_files(
@@ -98,9 +104,10 @@ def write_named_files(
     opts = dict(TEXT_OPTIONS) if fmt == "csv" else {}
     opts.update(options or {})
     (
-        df.select(name_col, *columns)
+        df.select(name_col, *columns, *(c for c in order if c not in columns))
         .repartition(F.col(name_col))
         .sortWithinPartitions(name_col, *order)
+        .select(name_col, *columns)
         .write.partitionBy(name_col)
         .options(**opts)
         .format(fmt)

@@ -71,16 +71,17 @@ def flatten(replies: DataFrame) -> DataFrame:
     )
 
 
-def first_replies(points: DataFrame) -> DataFrame:
-    """Points of the earliest successful reply per (window, metric); ties by smaller reply id.
-
-    The choice is an aggregate over one row per reply, joined back by id.
-    """
-    replies = points.select("reply_id", "requested_at", "range_start", "range_end", "metrica").distinct()
-    chosen = replies.groupBy("range_start", "range_end", "metrica").agg(
+def first_replies(replies: DataFrame) -> DataFrame:
+    """The earliest successful reply per (window, metric), even one without points; ties go to the smaller id."""
+    ok = replies.where(F.from_json("body", "status string")["status"] == F.lit(SUCCESS))
+    chosen = ok.groupBy("range_start", "range_end", "metrica").agg(
         F.min_by("reply_id", F.struct("requested_at", "reply_id")).alias("reply_id")
     )
-    kept = points.join(chosen.select("reply_id"), on="reply_id", how="left_semi")
-    return kept.where(F.col("instante") < F.col("range_end")).withColumn(
+    return replies.join(chosen.select("reply_id"), on="reply_id", how="left_semi")
+
+
+def window_points(points: DataFrame) -> DataFrame:
+    """Points before the end of their window, with ``window_name``."""
+    return points.where(F.col("instante") < F.col("range_end")).withColumn(
         "window_name", window_name("range_start", "range_end")
     )

@@ -30,8 +30,11 @@ from vatio.functions.timefmt import MICROS
 from vatio.functions.values import service
 from vatio.plans.metrics import build_history
 from vatio.plans.storage import write_history_windows
+from vatio.sources.files import exists
 
 SAMPLES_SCHEMA = "name string, labels map<string,string>, ts timestamp, value double, received_at timestamp"
+#: A sample counts for at most so many seconds.
+LOOK_BACK_S = 300
 SAMPLE_COLUMNS = ["name", "labels", "ts", "value", "received_at"]
 
 
@@ -53,11 +56,13 @@ def _overwrite(df: DataFrame, path: str, *parts: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
+def earlier_windows(job: WindowJob) -> int:
+    """How many windows before its own a window's look-back reaches."""
+    return -(-LOOK_BACK_S // job.window_s)
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def process_batch(spark: SparkSession, job: WindowJob, batch: DataFrame, batch_id: int) -> list[int]:
@@ -68,7 +73,12 @@ def process_batch(spark: SparkSession, job: WindowJob, batch: DataFrame, batch_i
     tagged = tagged.withColumn("batch_id", F.lit(batch_id)).persist()
     try:
         _overwrite(tagged, f"{job.state}/samples", "wstart", "batch_id")
-        late = tagged.where(F.unix_micros("received_at") >= F.col("wstart") + F.lit(w_us + l_us))
+        # too late for their window: by arrival, or because it was emitted before they were read
+        gone = _read(spark, f"{job.state}/emitted", "wstart long, batch_id int").where(F.col("batch_id") < F.lit(batch_id))
+        gone = gone.select("wstart", F.lit(True).alias("gone")).distinct()
+        late = tagged.join(gone, "wstart", "left").where(
+            F.col("gone") | (F.unix_micros("received_at") >= F.col("wstart") + F.lit(w_us + l_us))
+        )
         if job.quarantine:
             _overwrite(
                 late.select(
@@ -101,7 +111,8 @@ def process_batch(spark: SparkSession, job: WindowJob, batch: DataFrame, batch_i
     emitted = _read(spark, f"{job.state}/emitted", "wstart long, batch_id int").where(
         F.col("batch_id") < F.lit(batch_id)
     )
-    candidates = seen.select("wstart").unionByName(seen.select((F.col("wstart") + F.lit(w_us)).alias("wstart")))
+    reached = F.sequence(F.col("wstart"), F.col("wstart") + F.lit(w_us * earlier_windows(job)), F.lit(w_us))
+    candidates = seen.select(F.explode(reached).alias("wstart"))
     closed = (
         candidates.distinct()
         .where(F.col("wstart") + F.lit(w_us + l_us) <= F.lit(newest))
@@ -119,16 +130,15 @@ def process_batch(spark: SparkSession, job: WindowJob, batch: DataFrame, batch_i
 
 
 def _on_time(spark: SparkSession, job: WindowJob, starts: list[int], batch_id: int) -> DataFrame:
-    """Stored samples of the given windows and the window before each, tagged with the window they serve."""
+    """Stored samples of the given windows and of those their look-back reaches, tagged with the window they serve."""
     w_us, l_us = job.window_s * MICROS, job.lateness_s * MICROS
-    needed = sorted(set(starts) | {s - w_us for s in starts})
+    serves = [(s, s - w_us * k) for s in starts for k in range(earlier_windows(job) + 1)]
+    needed = sorted({start for _, start in serves})
     stored = _read(spark, f"{job.state}/samples", SAMPLES_SCHEMA + ", wstart long, batch_id int").where(
         F.col("wstart").isin(needed) & (F.col("batch_id") <= F.lit(batch_id))
     )
-    wanted = spark.createDataFrame([(s,) for s in starts], "serves long")
-    own = stored.join(F.broadcast(wanted), stored["wstart"] == wanted["serves"], "inner")
-    prior = stored.join(F.broadcast(wanted), stored["wstart"] == wanted["serves"] - F.lit(w_us), "inner")
-    return own.unionByName(prior).where(
+    wanted = spark.createDataFrame(serves, "serves long, wstart long")
+    return stored.join(F.broadcast(wanted), "wstart").where(
         F.unix_micros("received_at") < F.col("serves") + F.lit(w_us + l_us)
     )
 
