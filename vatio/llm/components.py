@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -88,10 +88,15 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (size[:, None] + size[None, :] - common)
 
 
-def link_families(members: DataFrame, percent: int) -> DataFrame:
+def numbers(items: bytes) -> np.ndarray:
+    """A set stored as its distinct 64-bit numbers."""
+    return np.frombuffer(items, np.uint64)
+
+
+def link_families(members: DataFrame, percent: int, unpack: Callable[[bytes], np.ndarray] = numbers) -> DataFrame:
     """Links ``a, b`` that connect exactly the members of each family joined by pairs of similar sets.
 
-    ``members`` has ``family``, ``id`` and ``items`` (distinct 64-bit numbers as binary).  Small families are
+    ``members`` has ``family``, ``id`` and ``items``, which ``unpack`` turns into a set.  Small families are
     compared whole.  A larger one is dealt into blocks: each is compared within and with a few hubs; whoever
     is then outside the family's largest component meets every block.
     """
@@ -107,7 +112,7 @@ def link_families(members: DataFrame, percent: int) -> DataFrame:
         a, b = [], []
         for low, high in zip([0, *edge], [*edge, len(ids)]):
             if high - low > 1:
-                linked = similar([np.frombuffer(x.as_py(), np.uint64) for x in items[low:high]], percent)
+                linked = similar([unpack(x.as_py()) for x in items[low:high]], percent)
                 first = roots(linked)
                 joined = first != np.arange(high - low)
                 a.append(ids[low:high][joined])

@@ -38,6 +38,11 @@ def packed(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) - SHINGLE + 1,), "<u8", np.ascontiguousarray(data), strides=(1,))
 
 
+def shingles(line: bytes) -> np.ndarray:
+    """The distinct shingles of a line's bytes."""
+    return np.unique(packed(np.frombuffer(line, np.uint8)))
+
+
 def bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One row of band hashes for each line, all at least a shingle long."""
     out = np.empty((len(starts), BANDS), np.uint64)
@@ -92,13 +97,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text
         data, starts, ends, hashes, _ = lines(batch["text"])
         long = np.flatnonzero((ends - starts >= SHINGLE) & sieve.passes(int64(hashes)))
         chosen = long[np.unique(hashes[long], return_index=True)[1]]
-        found = [np.unique(packed(data[a:b])).astype(np.uint64).tobytes() for a, b in zip(starts[chosen], ends[chosen])]
+        found = [data[a:b].tobytes() for a, b in zip(starts[chosen], ends[chosen])]
         return pa.table({"line": int64(hashes[chosen]), "items": pa.array(found, pa.binary())})
 
     sets = map_batches(source.select("text"), items, "line bigint, items binary")
     members = sets.join(families, "line").groupBy("line", "family").agg(F.first("items").alias("items"))
     members = reliable_checkpoint(members.select("family", F.col("line").alias("id"), "items"))
-    groups = connected_components(link_families(members, percent)).withColumnsRenamed({"id": "line", "component": "grouped"})
+    groups = connected_components(link_families(members, percent, shingles)).withColumnsRenamed({"id": "line", "component": "grouped"})
     placed = known.join(groups, "line", "left").select(F.coalesce("grouped", "line").alias("grouped"), "id", "part")
     firsts = placed.groupBy("grouped").agg(F.min(F.struct("id", "part")).alias("first"), F.count("*").alias("n")).where("n > 1")
     return placed.join(firsts, "grouped").where(F.struct("id", "part") != F.col("first")).select("id", "part").distinct()
