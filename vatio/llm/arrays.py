@@ -90,6 +90,14 @@ def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return run_hashes(lower[data], starts, ends), np.searchsorted(starts, offsets)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, sorted; for short arrays much faster than ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """Distinct, sorted hashes of ``size`` consecutive words; of all words together where there are fewer."""
     if not len(hashes):
@@ -99,7 +107,7 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     out = np.full(n, size, np.uint64)
     for i in range(size):
         out = mix(out * np.uint64(BASE) + hashes[i : i + n])
-    return np.unique(out)
+    return distinct(out)
 
 
 def int64(values: np.ndarray) -> np.ndarray:

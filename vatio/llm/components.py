@@ -58,8 +58,9 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column[shared], kind="stable")
     row, column = row[shared][order], np.cumsum(np.diff(column[shared][order], prepend=-1) > 0) - 1
     found = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(256, (1 << 22) // len(sets))
-    for a in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = max(1, min(columns, max(256, (1 << 22) // len(sets))))
+    for a in range(0, columns, width):
         low, high = np.searchsorted(column, [a, a + width])
         part = np.zeros((len(sets), width), np.float32)
         part[row[low:high], column[low:high] - a] = 1

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vatio.llm.arrays import int64, mix, run_hashes, runs, utf8
+from vatio.llm.arrays import distinct, int64, mix, run_hashes, runs, utf8
 from vatio.llm.components import Sieve, bucket_links, connected_components, link_families
 from vatio.llm.rewrite import remove_parts
 from vatio.llm.tasks import map_batches
@@ -40,7 +40,7 @@ def packed(data: np.ndarray) -> np.ndarray:
 
 def shingles(line: bytes) -> np.ndarray:
     """The distinct shingles of a line's bytes."""
-    return np.unique(packed(np.frombuffer(line, np.uint8)))
+    return distinct(packed(np.frombuffer(line, np.uint8)))
 
 
 def bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
