@@ -59,13 +59,10 @@ def local_path(path: str) -> str:
 def reliable_checkpoint(df):
     """``df.checkpoint()`` into the shared checkpoint folder (a lineage cut that survives lost executors).
 
-    The rows are persisted first, so writing the checkpoint does not compute
-    them a second time.
+    An eager checkpoint computes the rows once, and adaptive execution sizes its partitions; rows persisted
+    before would keep every shuffle partition, however small.
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
-    staged = df.persist()
-    done = staged.checkpoint()
-    staged.unpersist()
-    return done
+    return df.checkpoint()
