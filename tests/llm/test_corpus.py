@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from vatio.llm import byte_bpe, fingerprints, fuzzy_lines, licences, near_duplicates, packing, quality, repeated_spans, surrogates, vectors
+from vatio.llm.components import connected_components
 
 DOC = "doc_id bigint, text string, extra string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -138,3 +139,20 @@ def test_quality_is_learned_on_other_documents(spark, data_dir):
     rows = quality.quality_scores(docs, labels).where("held_out").join(labels, "doc_id").select("score", "quality").toPandas()
     good, bad = (rows.score[rows.quality == q].to_numpy() for q in (1, 0))
     assert (good[:, None] > bad[None, :]).mean() > 0.97
+
+
+def test_components_reach_the_smallest_id_over_chains_and_hubs(spark):
+    rng = np.random.default_rng(3)
+    chain = [(i, i + 1) for i in range(1000, 1040)]
+    hub = [(500, i) for i in range(400, 440)]
+    loose = [tuple(map(int, pair)) for pair in rng.integers(0, 120, (70, 2))]
+    pairs = chain + hub + loose + [(7, 7)]
+    parent = {i: i for pair in pairs for i in pair}
+    for _ in parent:
+        for a, b in pairs:
+            parent[a] = parent[b] = min(parent[a], parent[b])
+    linked = {i for a, b in pairs if a != b for i in (a, b)}
+    found = connected_components(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()
+    assert len(found) == len(linked)
+    assert {(r["id"], r["component"]) for r in found} == {(i, parent[i]) for i in linked}
+    assert not connected_components(spark.createDataFrame([], "a bigint, b bigint")).collect()

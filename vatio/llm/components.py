@@ -29,19 +29,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.min("b").alias("m"))
 
+    def settled(pairs: DataFrame) -> bool:
+        """Whether every id has either one smaller neighbour or only larger ones."""
+        ups = pairs.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+        roles = ups.union(pairs.select("b", F.lit(0), F.lit(1)))
+        return roles.groupBy("id").agg((F.sum("up") + F.max("down")).alias("n")).where("n > 1").isEmpty()
+
     links = reliable_checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    while not settled(links):
         both = links.union(links.select("b", "a"))
         low = smallest(both).select("a", F.least("a", "m").alias("m"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         low = smallest(large)
         small = large.join(low, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = reliable_checkpoint(small.union(low.select("a", F.col("m").alias("b"))).distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = links.select(F.col("b").alias("id")).distinct().withColumn("component", F.col("id"))
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
 
