@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from vatio.llm.tasks import map_batches, send_package
 from vatio.session import reliable_checkpoint
 
-#: Members of a family compared with each other in one task.
-BLOCK = 256
+#: Members of a family compared with each other in one task, and bytes of their sets, at most.
+BLOCK, BLOCK_BYTES = 1024, 8 << 20
 #: Members that every block of a larger family is first compared with.
 HUBS = 4
 #: Rows of small families that share a task's group.
@@ -103,8 +103,9 @@ def link_families(members: DataFrame, percent: int, unpack: Callable[[bytes], np
     is then outside the family's largest component meets every block.
     """
     send_package(members.sparkSession)
-    sizes = members.groupBy("family").agg(F.count("*").alias("n"))
-    sized = members.join(sizes, "family").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+    needed = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(F.length("items")) / BLOCK_BYTES))
+    sizes = members.groupBy("family").agg(F.count("*").alias("n"), F.least(needed, F.count("*")).alias("blocks"))
+    sized = members.join(sizes, "family")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by([("family", "ascending"), ("block", "ascending"), ("id", "ascending")])
@@ -140,11 +141,11 @@ def link_families(members: DataFrame, percent: int, unpack: Callable[[bytes], np
     guests = hubs.withColumns({"block": everywhere}).where(F.pmod(F.xxhash64("id"), F.col("blocks")) != F.col("block"))
     first = reliable_checkpoint(compare(own.unionByName(guests).withColumn("part", part).select("part", *columns)))
     label = connected_components(first)
-    known = large.select("family", "id", "blocks").join(label, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    known = large.select("family", "id", "n", "blocks").join(label, "id", "left").withColumn("component", F.coalesce("component", "id"))
     main = known.groupBy("family", "component").count().groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    outside = reliable_checkpoint(known.join(main, "family").where("component <> main").select("family", "id"))
-    chunks = outside.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("chunks"))
-    late = large.join(outside, ["family", "id"]).join(chunks, "family")
+    outside = reliable_checkpoint(known.join(main, "family").where("component <> main").select("family", "id", "n", "blocks"))
+    chunks = outside.groupBy("family").agg(F.ceil(F.count("*") * F.first("blocks") / F.first("n")).alias("chunks"))
+    late = large.join(outside.select("family", "id"), ["family", "id"]).join(chunks, "family")
     chunk = F.pmod(F.xxhash64("id", F.lit(1)), F.col("chunks"))
     late = late.withColumns({"block": everywhere, "chunk": chunk})
     there = own.join(chunks, "family").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)))
@@ -174,6 +175,7 @@ class Sieve:
 def bucket_links(rows: DataFrame) -> DataFrame:
     """``rows(bucket, id)`` as links ``a, b`` from each member of a bucket to one other, without gathering buckets.
 
+    The other is the smallest seen by then, so that chains of links stay short.
     Memory in a task grows with its distinct buckets, not with a bucket's size.
     """
     send_package(rows.sparkSession)
@@ -186,7 +188,7 @@ def bucket_links(rows: DataFrame) -> DataFrame:
             nonlocal known, owner
             keys = np.concatenate([known, *(k for k, _ in waiting)])
             ids = np.concatenate([owner, *(i for _, i in waiting)])
-            order = np.argsort(keys, kind="stable")
+            order = np.lexsort((ids, keys))
             keys, ids = keys[order], ids[order]
             new = np.ones(len(keys), bool)
             new[1:] = keys[1:] != keys[:-1]
