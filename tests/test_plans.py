@@ -32,6 +32,12 @@ def test_sample_time_range_reaches_the_scan(spark, data_dir):
     assert pushed and all("GreaterThan(ts," in p and "LessThan(ts," in p for p in pushed)
 
 
+@pytest.mark.parametrize("job", [metrics.cpu_usage, metrics.memory_usage], ids=lambda j: j.__name__)
+def test_raw_samples_are_shuffled_once(spark, data_dir, job):
+    plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(sid1") == 1 and plan.count("FileScan") == 1
+
+
 @pytest.mark.parametrize(
     "job", [metrics.cpu_usage, metrics.memory_usage, history.history_dedup, forecasting.forecast_fit, energy.energy_assign_ids],
     ids=lambda j: j.__name__,

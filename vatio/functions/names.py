@@ -34,6 +34,9 @@ TREND_FLAT = "tendencia_estable"
 # Default model label of stored forecasts.
 DEFAULT_MODEL = "regresion_lineal_r"
 
+# Containers exported when none are chosen.
+DEFAULT_CONTAINERS = ["Nodo-principal", "mysql-practica", "hive", "datos-1", "datos-2"]
+
 # File name prefixes of exported history windows and forecast runs.
 HISTORY_FILE_PREFIX = "metricas_"
 FORECAST_FILE_PREFIX = "prediccion_cpu_"

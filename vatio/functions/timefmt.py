@@ -39,6 +39,11 @@ def base_name(path: Column | str) -> Column:
     return F.regexp_extract(F.col(path) if isinstance(path, str) else path, r"([^/]*)$", 1)
 
 
+def folder_name(path: Column | str) -> Column:
+    """A path before its last ``/``; empty when it has none."""
+    return F.regexp_extract(F.col(path) if isinstance(path, str) else path, r"(?s)^(.*)/[^/]*$", 1)
+
+
 def name_bounds(path: Column | str, prefix: str = HISTORY_FILE_PREFIX, suffix: str = ".csv"):
     """(start, end) timestamps stated by a ``<prefix><start>_<end><suffix>`` file name.
 

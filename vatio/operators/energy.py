@@ -277,3 +277,17 @@ def new_readings(verdicts: DataFrame, energy: DataFrame) -> DataFrame:
 def extend(energy: DataFrame, additions: DataFrame) -> DataFrame:
     """The table plus new rows; existing ids unchanged."""
     return energy.select(*TABLE_COLUMNS).unionByName(additions.select(*TABLE_COLUMNS))
+
+
+def repeated_readings(energy: DataFrame) -> DataFrame:
+    """``id, id_conservado`` of each reading stored again under a new id: same time, values and sheet, none NULL."""
+    same = ["fecha", "consumo", "generacion", "idexcel"]
+    known = energy.dropna(subset=same)
+    first = known.groupBy(*same).agg(F.min("id").alias("id_conservado"), F.count("*").alias("n")).where("n > 1")
+    return known.join(first, same).where("id <> id_conservado").select("id", "id_conservado")
+
+
+def repair(energy: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The readings without the repeated ones, each with the hour of its time."""
+    hour = F.coalesce(F.hour("fecha"), "hora_dia").cast("int")
+    return energy.join(repeated, "id", "left_anti").select("id", "fecha", "consumo", "generacion", hour.alias("hora_dia"), "idexcel")

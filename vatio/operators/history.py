@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatio.functions.names import CPU_METRIC
-from vatio.functions.timefmt import parse_text_time
+from vatio.functions.timefmt import folder_name, parse_text_time
 from vatio.functions.values import is_finite, is_infinite, parse_double
 
 HISTORY_COLUMNS = ["instante", "contenedor", "metrica", "valor", "unidad"]
@@ -145,3 +145,20 @@ def gaps(lines: DataFrame, min_gap_s: int = 60) -> DataFrame:
         )
         .where(F.col("segundos") > F.lit(min_gap_s))
     )
+
+
+def by_minute(lines: DataFrame) -> DataFrame:
+    """One row per folder, minute, container and metric over its finite values; of repeated samples the last read counts."""
+    rows = typed_history(lines, keep_source=True).where(F.col("instante").isNotNull() & is_finite("valor"))
+    rows = rows.withColumns({
+        "carpeta": folder_name("file_path"),
+        "contenedor": F.nullif("contenedor", F.lit("")),
+        "metrica": F.nullif("metrica", F.lit("")),
+    })
+    samples = keep_last(rows, ["carpeta", "instante", "contenedor", "metrica"], ["valor"])
+    return samples.groupBy("carpeta", F.date_trunc("minute", "instante").alias("minuto"), "contenedor", "metrica").agg(
+        F.count("*").alias("muestras"),
+        F.min("valor").alias("valor_min"),
+        F.avg("valor").alias("valor_medio"),
+        F.max("valor").alias("valor_max"),
+    )

@@ -89,9 +89,10 @@ def distinct_samples(
     """One sample per series and time.
 
     Output: ``sid1, sid2, name, service, ts_us, value``.  ``service`` is the
-    label value, NULL when absent.  Copies of a sample collapse in the map-side
-    partial aggregation, so a heavily re-delivered sample never lands whole
-    in one task; when values differ the latest ``received_at`` wins.
+    label value, NULL when absent.  When copies differ, the latest
+    ``received_at`` wins, then the larger value.  Samples are shuffled once,
+    by series: the removal of copies and every later step over a series use
+    that partitioning.
 
     ``scope`` names an optional column (a window start in microseconds) that
     splits the evaluation: a series is then evaluated separately per scope,
@@ -112,10 +113,10 @@ def distinct_samples(
         F.col("received_at"),
         *keep,
     )
-    # fixed-width buffers (a double ordered by a long) keep this a hash aggregate
-    return rows.groupBy(*SERIES_ID, "name", "service", "ts_us", *keep).agg(
-        F.max_by(F.col("value"), F.unix_micros(F.col("received_at"))).alias("value")
-    )
+    keys = [*SERIES_ID, "name", "service", "ts_us", *keep]
+    # fixed-width buffers (a double ordered by a long) keep both hash aggregates
+    delivered = rows.repartition(*SERIES_ID).groupBy(*keys, "received_at").agg(F.max("value").alias("value"))
+    return delivered.groupBy(*keys).agg(F.max_by("value", F.unix_micros("received_at")).alias("value"))
 
 
 def series_names(samples: DataFrame) -> DataFrame:
@@ -328,6 +329,24 @@ def counter_resets(samples: DataFrame) -> DataFrame:
     )
 
 
+def lost_counts(samples: DataFrame) -> DataFrame:
+    """Each reset of a counter series: when the lower sample was taken, and the value before it.
+
+    Input: the output of :func:`distinct_samples` with NaN dropped.
+    """
+    before = F.lag("value").over(Window.partitionBy(*SERIES_ID).orderBy("ts_us"))
+    return (
+        samples.withColumn("valor_perdido", before)
+        .where(F.col("value") < F.col("valor_perdido"))
+        .select(
+            *SERIES_ID,
+            F.coalesce("service", F.lit(UNKNOWN_CONTAINER)).alias("contenedor"),
+            F.timestamp_micros("ts_us").alias("instante"),
+            "valor_perdido",
+        )
+    )
+
+
 __all__ = [
     "select_series",
     "clip",
@@ -338,5 +357,6 @@ __all__ = [
     "counter_rate",
     "sum_by_service",
     "counter_resets",
+    "lost_counts",
     "MIB",
 ]

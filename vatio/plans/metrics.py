@@ -157,6 +157,13 @@ def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ts.with_series_names(resets, counters).select("series", "samples", "resets", "first_ts", "last_ts")
 
 
+def container_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each container's CPU counter was reset, and the CPU seconds lost with it."""
+    counters = _samples(spark, tables_dir).where(F.col("name") == F.lit(CPU_COUNTER))
+    lost = ts.lost_counts(ts.distinct_samples(counters, drop_nan=True))
+    return ts.with_series_names(lost, counters).select("contenedor", "series", "instante", "valor_perdido")
+
+
 def memory_usage(
     spark: SparkSession, tables_dir: str, start: TimeLike = START, end: TimeLike = END, step_s: int = 1, pattern: str = ".+"
 ) -> DataFrame:
@@ -195,6 +202,11 @@ def window_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.pending(_samples(spark, tables_dir), load(spark, tables_dir, "metric_history"))
 
 
+def export_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder of history files, closed windows with samples but no stored file, and for how long they are closed."""
+    return windows.backlog(_samples(spark, tables_dir), load(spark, tables_dir, "metric_history"))
+
+
 def window_clip(
     spark: SparkSession,
     tables_dir: str,

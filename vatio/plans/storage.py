@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatio.functions.names import DEFAULT_MODEL, FORECAST_FILE_PREFIX, HISTORY_FILE_PREFIX, TEXT_TIME_FORMAT
+from vatio.functions.names import DEFAULT_CONTAINERS, DEFAULT_MODEL, FORECAST_FILE_PREFIX, HISTORY_FILE_PREFIX, TEXT_TIME_FORMAT
 from vatio.functions.timefmt import MICROS, epoch_micros, floor_time, stamp, stamp_text, to_utc, window_name
 from vatio.operators import energy as en
 from vatio.operators import forecast as fc
@@ -23,7 +23,7 @@ from vatio.plans.metrics import build_history
 from vatio.session import reliable_checkpoint, work_dir
 from vatio.sources import catalog, jdbc
 from vatio.sources import replies as rp
-from vatio.sources.files import TEXT_OPTIONS, exists, write_named_files
+from vatio.sources.files import TEXT_OPTIONS, exists, list_names, write_named_files
 from vatio.sources.history_files import TYPED_SCHEMA
 from vatio.sources.tables import load
 
@@ -109,6 +109,36 @@ def export_windows(
     return read_history_files(spark, folder, written)
 
 
+def export_report(
+    samples: DataFrame,
+    window_starts: list[dt.datetime],
+    folder: str,
+    stored_names: DataFrame,
+    pattern: str | None = None,
+    step_s: int = 1,
+    window_s: int = win.WINDOW_S,
+) -> DataFrame:
+    """Export the given windows as :func:`export_windows` does and say what became of each.
+
+    ``resultado`` is ``exportada`` with the rows written, ``ya_exportada`` for
+    a window stored before, or ``sin_muestras``.  Without a ``pattern`` the
+    default containers are exported.
+    """
+    spark = samples.sparkSession
+    pattern = pattern or "|".join(DEFAULT_CONTAINERS)
+    names = {stamp_name(s, window_s): to_utc(s) for s in window_starts}
+    stored = {r[0] for r in stored_names.where(F.col("file_name").isin(list(names))).distinct().collect()}
+    stored |= names.keys() & set(list_names(spark, folder, ".csv"))
+    pending = [s for n, s in names.items() if n not in stored]
+    written = export_windows(samples, pending, folder, None, pattern, step_s, window_s).groupBy("window_name").agg(F.count("*").alias("filas"))
+    windows = [(s, s + dt.timedelta(seconds=window_s), n.removesuffix(".csv"), n in stored) for n, s in names.items()]
+    known = spark.createDataFrame(windows, "window_start timestamp, window_end timestamp, window_name string, stored boolean")
+    result = F.when(F.col("stored"), "ya_exportada").when(F.col("filas").isNotNull(), "exportada").otherwise("sin_muestras")
+    return known.join(written, "window_name", "left").select(
+        "window_start", "window_end", result.alias("resultado"), F.coalesce("filas", F.lit(0).cast("long")).alias("filas")
+    )
+
+
 def stamp_name(start: dt.datetime, window_s: int = win.WINDOW_S) -> str:
     """File name of the window starting at ``start``."""
     end = to_utc(start) + dt.timedelta(seconds=window_s)
@@ -377,6 +407,16 @@ def window_export(spark: SparkSession, tables_dir: str, first: str = "2026-03-02
     return export_windows(samples, starts, work_dir(spark, "window_export"), _stored(spark, tables_dir))
 
 
+def window_export_report(spark: SparkSession, tables_dir: str, first: str = "2026-03-02 08:00:00") -> DataFrame:
+    """Export every window from ``first`` closed by the newest arrival, and report the result for each."""
+    samples = load(spark, tables_dir, "metric_samples")
+    newest = samples.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+    step = win.WINDOW_S * MICROS
+    end = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest - newest % step)
+    starts = win.windows_between(first, end)
+    return export_report(samples, starts, work_dir(spark, "window_export_report"), _stored(spark, tables_dir), ".+")
+
+
 def metric_window_export(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-02 08:10:10") -> DataFrame:
     """One-shot export of the last completed window as of ``as_of``."""
     samples = load(spark, tables_dir, "metric_samples")
@@ -502,3 +542,28 @@ def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, "keyed-history")
     lines = load(spark, tables_dir, "metric_history")
     return upsert_history(lines, f"{folder}/table", f"{folder}/rejected")
+
+
+# ---- condensed and repaired tables ------------------------------------------------------
+
+
+def history_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history as one row per folder, minute, container and metric, stored as a table and read back.
+
+    The table is computed from all files, so running over the same files again gives the same rows.
+    """
+    folder = work_dir(spark, "history-by-minute")
+    hist.by_minute(load(spark, tables_dir, "metric_history")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def energy_table_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The energy table with repeated readings once and hours that agree with the time, stored and read back.
+
+    Removed ids are listed beside it, in ``removed``, with the id that was kept.
+    """
+    folder = work_dir(spark, "energy-repair")
+    energy = load(spark, tables_dir, "energy_readings")
+    en.repeated_readings(energy).write.parquet(f"{folder}/removed")
+    en.repair(energy, spark.read.parquet(f"{folder}/removed")).write.parquet(f"{folder}/readings")
+    return spark.read.parquet(f"{folder}/readings")

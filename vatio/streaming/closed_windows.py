@@ -178,15 +178,13 @@ def start(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "300 seconds",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the job over the Parquet sample files of ``source``, oldest arrivals first."""
-    stream = (
-        spark.readStream.schema(SAMPLES_SCHEMA)
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .parquet(source)
-    )
-    writer = stream.writeStream.foreachBatch(lambda df, i: process_batch(spark, job, df, i)).option(
+    """Start the job over the Parquet sample files of ``source``, oldest first; each trigger takes all new files unless limited."""
+    reader = spark.readStream.schema(SAMPLES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    writer = reader.parquet(source).writeStream.foreachBatch(lambda df, i: process_batch(spark, job, df, i)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
