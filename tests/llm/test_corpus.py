@@ -113,6 +113,12 @@ def test_fingerprints_see_the_next_document(spark):
     assert fingerprints.compare_with_edits(frame(spark, [])).count() == 0
 
 
+def test_fingerprints_keep_every_document_with_large_keys(spark):
+    docs = spark.range(12_000).selectExpr("xxhash64(id) | (1L << 62) as doc_id", "concat('text number ', id) as text")
+    got = fingerprints.compare_with_edits(docs).select("doc_id")
+    assert got.count() == 12_000 and not docs.select("doc_id").exceptAll(got).count()
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rows = np.random.default_rng(0).normal(size=(600, 8))
     data = [(i, [float(x) for x in v]) for i, v in enumerate(rows)] + [(600, None), (601, [0.0] * 8), (602, [float("nan")] * 8), (603, [float(x) for x in rows[5]])]

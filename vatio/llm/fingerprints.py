@@ -88,9 +88,18 @@ def beside_next(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, str]:
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     sort = F.coalesce(F.col("key").cast("bigint"), F.lit(-(1 << 63)))
     keys = docs.select(F.col(key).alias("key")).select(sort.alias("at"))
-    total, least = keys.agg(F.count("*"), F.min("at")).first()
-    slabs = -(-total // SLAB)
-    bounds = np.array(sorted({*(keys.approxQuantile("at", [i / slabs for i in range(1, slabs)], 0.1 / slabs) if slabs > 1 else []), *([] if least is None else [least])}), np.int64)
+    slabs = -(-keys.count() // SLAB)
+    cuts = np.array(sorted(set(keys.approxQuantile("at", [i / slabs for i in range(1, slabs)], 0.1 / slabs) if slabs > 1 else [])), np.float64)
+
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.sort(batch["at"].to_numpy())
+            slab, first = np.unique(np.searchsorted(cuts, at.astype(np.float64), side="right"), return_index=True)
+            yield pa.record_batch([slab, at[first]], ["slab", "at"])
+
+    # Quantiles are doubles, which miss large keys: each range begins at the smallest key in it.
+    found = keys.mapInArrow(least, "slab bigint, at bigint").groupBy("slab").agg(F.min("at").alias("at")).collect()
+    bounds = np.array(sorted(r["at"] for r in found), np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         pack = zstandard.ZstdCompressor(3).compress
