@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vatio.llm import byte_bpe, fingerprints, fuzzy_lines, licences, near_duplicates, packing, quality, repeated_spans, surrogates, vectors
@@ -134,6 +135,19 @@ def test_nearest_vectors_match_brute_force(spark):
     assert (600, 1) not in got and hits >= 27
 
 
+def test_nearest_vectors_are_found_among_hundreds_of_lists(spark):
+    rows = np.random.default_rng(1).normal(size=(60_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": pa.FixedSizeListArray.from_arrays(rows.ravel(), 64).cast(pa.list_(pa.float64()))})
+    df = spark.createDataFrame(table)
+    found = vectors.nearest_vectors(df, df.where("vec_id % 200 = 0"), 20).select("query_id", "vec_id").collect()
+    asked = np.arange(0, len(rows), 200)
+    score = rows[asked] @ rows.T
+    score[np.arange(len(asked)), asked] = -np.inf
+    true = {(int(q), int(v)) for q, best in zip(asked, np.argpartition(-score, 20, axis=1)[:, :20]) for v in best}
+    assert len(true & {tuple(r) for r in found}) >= 0.9 * len(true)
+
+
 @pytest.mark.parametrize("line, licence", [("Released under the MIT License.", "MIT"), ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"), ("No licence was found on the table.", None)])
 def test_licences_are_confirmed_by_wording(line, licence):
     found = licences.identify(line)

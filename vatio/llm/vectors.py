@@ -2,12 +2,14 @@
 
 Centres fitted on a sample divide the vectors into lists of similar size.  A
 vector near a boundary is put into several lists.  A query finds its nearest
-centres by a walk over a graph that fits into memory, searches those whose
-distance is within a ratio of the nearest, and gets exact scores there.
+centres by a walk over a graph that fits into memory and gets exact scores
+in their lists.  How many lists it searches is measured: some queries are first
+compared with every vector, and enough lists are searched to find their neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +22,12 @@ from vatio.session import reliable_checkpoint
 
 #: Vectors that the centres are fitted on, at most; every vector is indexed.
 SAMPLE = 50_000
-#: Vectors a list has on average, lists a vector may be in, and those a query may search.
-LIST, COPIES, SEARCHED = 200, 4, 24
-#: A vector joins, a query searches, lists whose squared distance is within this ratio of the nearest's.
-JOIN_RATIO, SEARCH_RATIO = 1.15, 1.8
+#: Vectors a list has on average, and lists a vector may be in.
+LIST, COPIES = 200, 4
+#: A vector joins lists whose squared distance is within this ratio of the nearest's.
+JOIN_RATIO = 1.15
+#: Share of the true neighbours that the searched lists hold, and queries it is measured on.
+RECALL, PROBES = 0.95, 100
 #: Members of a list searched in one task.
 CHUNK = 4096
 
@@ -36,11 +40,19 @@ class Centres:
     graph: np.ndarray
 
     def nearest(self, x: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Centres and squared distances of the ``n`` found nearest to each row, by a walk of all rows over the graph."""
+        """Centres and squared distances of the ``n`` found nearest to each row, by a walk of all rows over the graph.
+
+        Where a walk would see about as many centres as there are, all are measured.
+        """
         n, size = min(n, len(self.points)), len(self.points)
         width = min(size, max(2 * n, 32))
         norms = (self.points**2).sum(axis=1)
 
+        if size <= width * self.graph.shape[1]:
+            far = norms - 2 * x @ self.points.T
+            best = np.argsort(far, axis=1, kind="stable")[:, :n]
+            return best, np.take_along_axis(far, best, 1) + (x**2).sum(axis=1)[:, None]
+
         def measure(found: np.ndarray) -> np.ndarray:
             return norms[found] - 2 * np.einsum("id,ijd->ij", x, self.points[found])
 
@@ -59,6 +71,11 @@ class Centres:
                 return best[:, :n], far[:, :n] + (x**2).sum(axis=1)[:, None]
             best, far = found, np.take_along_axis(distance, order, 1)
 
+    def joined(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest centres of each stored vector, and which of their lists it joins."""
+        near, distance = self.nearest(x, COPIES)
+        return near, distance <= distance[:, :1] * JOIN_RATIO + 1e-12
+
 
 def fit_centres(sample: np.ndarray, count: int, seed: int = 0) -> Centres:
     """K-means whose crowded centres look farther away in each round, which balances the lists."""
@@ -78,6 +95,39 @@ def fit_centres(sample: np.ndarray, count: int, seed: int = 0) -> Centres:
     return Centres(points, graph)
 
 
+def lists_to_search(points: DataFrame, probes: np.ndarray, centres: Centres, lifted: Callable[[np.ndarray, bool], np.ndarray], k: int) -> int:
+    """So many of the nearest lists hold ``RECALL`` of the ``k`` true neighbours of the probes among all ``points``."""
+    count, size = probes.shape
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, kept = np.full((count, k), -np.inf), np.zeros((count, k, size))
+        for batch in batches:
+            rows = batch["x"].flatten().to_numpy().reshape(-1, size)
+            if not len(rows):
+                continue
+            own = probes @ rows.T
+            top = np.argpartition(-own, min(k, len(rows) - 1), axis=1)[:, : k + 1]
+            found, own = rows[top], np.take_along_axis(own, top, 1)
+            own[(found == probes[:, None]).all(axis=2)] = -np.inf
+            score, kept = np.hstack([score, own]), np.hstack([kept, found])
+            best = np.argsort(-score, axis=1)[:, :k]
+            score, kept = np.take_along_axis(score, best, 1), np.take_along_axis(kept, best[:, :, None], 1)
+        place = np.empty((count, len(centres.points)), np.int64)
+        np.put_along_axis(place, centres.nearest(lifted(probes, True), len(centres.points))[0], np.arange(len(centres.points))[None], 1)
+        needed = np.empty((count, k), np.int64)
+        for i in range(count):
+            near, joins = centres.joined(lifted(kept[i], False))
+            needed[i] = np.where(joins, place[i][near], len(centres.points)).min(axis=1) + 1
+        yield pa.record_batch([pa.array([score.tobytes()]), pa.array([needed.tobytes()])], ["score", "needed"])
+
+    parts = points.select("x").mapInArrow(compare, "score binary, needed binary").collect()
+    score = np.hstack([np.frombuffer(r["score"]).reshape(count, k) for r in parts])
+    needed = np.hstack([np.frombuffer(r["needed"], np.int64).reshape(count, k) for r in parts])
+    best = np.argsort(-score, axis=1)[:, :k]
+    needed = np.sort(np.take_along_axis(needed, best, 1)[np.take_along_axis(score, best, 1) > -np.inf])
+    return int(needed[int(np.ceil(RECALL * len(needed))) - 1]) if len(needed) else 1
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", column: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` vectors with the largest inner product found for each query.
 
@@ -110,19 +160,24 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: st
     chosen = points.orderBy(F.xxhash64("point")).select("x").limit(SAMPLE).collect()
     centres = fit_centres(lifted(np.array([r["x"] for r in chosen], np.float64), False), -(-total // LIST))
 
+    asked = clean(queries).where(F.size("x") == size)
+    probes = np.array([r["x"] for r in asked.orderBy(F.xxhash64("id"), "id").select("x").limit(PROBES).collect()], np.float64).reshape(-1, size)
+    searched = lists_to_search(points, probes, centres, lifted, k) if len(probes) else 1
+
     def lists(batch: pa.RecordBatch, query: bool) -> pa.Table:
         rows = lifted(batch["x"].flatten().to_numpy().reshape(-1, size), query)
         rows_at, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for low in range(0, len(rows), 512):
-            near, distance = centres.nearest(rows[low : low + 512], SEARCHED if query else COPIES)
-            row, place = np.nonzero(distance <= distance[:, :1] * (SEARCH_RATIO if query else JOIN_RATIO) + 1e-12)
+        step = max(16, 12_288 // searched) if query else 512
+        for low in range(0, len(rows), step):
+            part = rows[low : low + step]
+            near, joins = (centres.nearest(part, searched)[0], True) if query else centres.joined(part)
+            row, place = np.nonzero(np.broadcast_to(joins, near.shape))
             rows_at.append(row + low)
             found.append(near[row, place])
         return pa.Table.from_batches([batch]).take(pa.array(np.concatenate(rows_at))).append_column("list", pa.array(np.concatenate(found)))
 
     kind = vectors.schema[key].dataType.simpleString()
     members = map_batches(points.select("point", "x"), lambda b: lists(b, False), f"point {kind}, x array<double>, list bigint")
-    asked = clean(queries).where(F.size("x") == size)
     asked = map_batches(asked, lambda b: lists(b, True), f"id {kind}, x array<double>, list bigint")
     members = reliable_checkpoint(members)
     chunks = reliable_checkpoint(members.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")))
