@@ -94,6 +94,20 @@ def test_repeated_passages_go_and_clean_texts_stay(spark):
     assert " ".join(passage.split()[25:55]) not in got[3] and got[3].startswith(text(9)[:100]) and got[3].endswith(text(10)[-100:] + ".")
 
 
+def test_repeated_passages_go_from_within_sentences(spark):
+    draw = random.Random(4)
+
+    def some(n):
+        return [f"w{draw.randrange(10**6)}" for _ in range(n)]
+
+    passages = [some(draw.randint(50, 60)) for _ in range(300)]
+    docs = frame(spark, [" ".join(some(40) + passage + some(40)) for _ in range(2) for passage in passages])
+    got = {r["doc_id"]: len(r["text"].split()) - 80 for r in repeated_spans.drop_repeated_spans(docs).collect()}
+    stay = [got[300 + i] for i in range(300)]
+    assert all(got[i] == len(p) for i, p in enumerate(passages))
+    assert min(stay) >= 0 and max(stay) < 30 and sum(stay) < 8 * 300
+
+
 def test_surrogates_keep_format_and_identity():
     # invented personal data
     own = surrogates.Replacer("test")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatio.llm.arrays import int64, mix, run_hashes, runs, utf8
+from vatio.llm.components import Sieve
 from vatio.llm.rewrite import remove_parts
 from vatio.llm.tasks import map_batches
 from vatio.session import reliable_checkpoint
@@ -24,7 +25,7 @@ from vatio.session import reliable_checkpoint
 #: A run has at least so many sentences and words.
 SENTENCES, WORDS = 3, 20
 #: One word in so many ends a sentence early.
-CUT = 8
+CUT = 3
 
 
 def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -50,12 +51,15 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def spans(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First sentence, length and hash of the shortest long enough run from each sentence of one text."""
+    """First sentence, length and hash of the shortest long enough runs of one text, from each sentence and up to each."""
     n = len(hashes)
     before = np.concatenate([[0], np.cumsum(words)])
     end = np.maximum(np.arange(n) + SENTENCES, np.searchsorted(before, before[:-1] + WORDS))
     first = np.flatnonzero(end <= n)
     end = end[first]
+    unmet = np.setdiff1d(np.arange(SENTENCES, n + 1), end)
+    start = np.minimum(unmet - SENTENCES, np.searchsorted(before, before[unmet] - WORDS, side="right") - 1)
+    first, end = np.concatenate([first, start[start >= 0]]), np.concatenate([end, unmet[start >= 0]])
     power = np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, 0x9E3779B97F4A7C15, np.uint64))])
     inverse = np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))])
     total = np.concatenate([[np.uint64(0)], np.cumsum(hashes * power[:n])])
@@ -66,8 +70,11 @@ def repeated_sentences(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """``id, part`` of each sentence covered by a run that is not its first occurrence in the corpus.
 
     The first occurrence has the smallest document key, then the earliest sentence.  Rows without a key take no
-    part; rows that repeat a key and a text stand for one document.
+    part; rows that repeat a key and a text stand for one document.  Runs are hashed twice, first to learn which
+    repeat, so that the many others are not stored.
     """
+    sieve: Sieve | None = None
+
     def find(batch: pa.RecordBatch) -> pa.Table:
         data, offsets = utf8(batch["text"])
         starts, _, hashes, words = sentences(data, offsets)
@@ -77,12 +84,15 @@ def repeated_sentences(docs: DataFrame, key: str = "doc_id", text: str = "text")
         first, size, span = (np.concatenate([*x, *none]) for x in (zip(*found) if found else (none, none, none)))
         ids = np.repeat(batch["id"].to_numpy(), [len(x[0]) for x in found])
         spread = np.concatenate([*(x[2] for x in found), np.zeros(0, np.uint64)])
-        return pa.table({"span": int64(spread), "id": ids, "first": first.astype(np.int32), "size": size.astype(np.int32)})
+        table = pa.table({"span": int64(spread), "id": ids, "first": first.astype(np.int32), "size": size.astype(np.int32)})
+        return table.filter(pa.array(sieve.passes(int64(spread)))) if sieve else table
 
     source = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
-    found = reliable_checkpoint(map_batches(source, find, "span bigint, id bigint, first int, size int"))
-    again = found.groupBy("span").agg(F.min(F.struct("id", "first")).alias("at"), F.count("*").alias("n")).where("n > 1").select("span", "at")
-    later = found.join(again, "span").where(F.struct("id", "first") != F.col("at"))
+    kinds = "span bigint, id bigint, first int, size int"
+    again = map_batches(source, find, kinds).groupBy("span").agg(F.min(F.struct("id", "first")).alias("at"), F.count("*").alias("n"))
+    again = reliable_checkpoint(again.where("n > 1").select("span", "at"))
+    sieve = Sieve(again, F.col("span"))
+    later = map_batches(source, find, kinds).join(again, "span").where(F.struct("id", "first") != F.col("at"))
     return later.select("id", F.explode(F.sequence("first", F.col("first") + F.col("size") - 1)).alias("part")).distinct()
 
 
