@@ -121,6 +121,27 @@ def test_surrogates_keep_format_and_identity():
     assert own.replace("no personal data in 2026") == ("no personal data in 2026", 0)
 
 
+def test_names_are_replaced_in_all_their_mentions(spark):
+    # invented people
+    own = surrogates.Replacer("test")
+    changed, n = own.replace("John Smith met Peter Novak. Peter Novak said no, so Smith left. Novak and Anna Petrova stayed; Petrova slept.")
+    assert n == 11 and not any(x in changed.replace(".", "").split() for x in "John Smith Peter Novak Anna Petrova".split())
+    words = changed.replace(".", "").replace(";", "").split()
+    assert words[1] == words[10] and words[3:5] == words[5:7] and words[4] == words[12]
+    assert own.replace("Dear Sir, The White House said no.")[1] == 0
+
+
+def test_shared_surrogates_are_refused(spark, monkeypatch):
+    # invented people
+    docs = frame(spark, ["Anna Schmidt", "Frau Weber", None])
+    assert not surrogates.surrogate_collisions(docs, "test").count()
+    assert surrogates.replace_personal_data(docs, "test").agg({"n_replaced": "sum"}).first()[0] == 3
+    shared = spark.createDataFrame([("family", "Weber", 2)], "kind string, surrogate string, n bigint")
+    monkeypatch.setattr(surrogates, "surrogate_collisions", lambda *_: shared)
+    with pytest.raises(ValueError, match="share a surrogate"):
+        surrogates.replace_personal_data(docs, "test")
+
+
 def test_fingerprints_see_the_next_document(spark):
     texts = [text(1, 200), text(2, 200), "", None]
     got = {r["doc_id"]: r for r in fingerprints.compare_with_edits(frame(spark, texts)).collect()}

@@ -3,7 +3,9 @@
 Each kind of entity is permuted within the set of strings of its format by a
 keyed cipher.  An entity therefore gets the same surrogate in every document,
 and two entities never share one; ``surrogate_collisions`` checks that over a
-corpus.  Given names are exchanged within their gender and script.
+corpus.  Listed given names are exchanged within their gender and script.  Other
+names are found by what stands beside them, and a name found once in a document is
+replaced wherever it stands there.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ FAMILY = {
     "latin": "Anderson Bernard Brown Davis Dubois Fernandez Fischer Garcia Johnson Jones Lopez Martin Martinez Meyer Miller Moreau Mueller Schmidt Schneider Smith Taylor Weber Williams Wilson".split(),
     "cyrillic": "Бондаренко Коваленко Кравченко Лысенко Мельниченко Савченко Ткаченко Шевченко".split(),
 }
+LISTED_GIVEN, LISTED_FAMILY = ({n for names in groups.values() for n in names} for groups in (GIVEN, FAMILY))
 TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Señor|Señora|Monsieur|Madame"
 #: Letters and digits that stand for each other.
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"]
@@ -38,6 +41,11 @@ ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUV
 _given = "|".join(n for names in GIVEN.values() for n in names)
 _family = "|".join(n for names in FAMILY.values() for n in names)
 NAME = re.compile(rf"\b(?:(?:{TITLES})\.? (?:(?P<a>{_given}) )?(?P<b>[^\W\d_a-zа-я][^\W\d_A-ZА-Я]+)|(?P<c>{_given}) (?P<d>{_family}))\b")
+#: Capitalised words that begin no name, and what stands before or after a name that is not listed.
+NO_NAME = re.compile("The|This|That|These|Those|And|But|For|From|With|When|Where|While|Our|Your|Their|His|Her|In|On|At|By|To|As|If|Is|It|Of|Or|We|He|She|They|You|Sir|Madam|All|Team|Friends?|Colleagues?|Der|Die|Das|Und|Les?|La|Une?|El|Los|Las|" + TITLES)
+BEFORE = re.compile(r"\b(?:[Mm]y name is|[Nn]ame:|I am|I'm|[Dd]ear|[Ss]incerely,|[Rr]egards,|[Ss]igned,?|[Cc]ontact|[Aa]uthor:|[Ww]ritten by|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут)\s+\Z")
+AFTER = re.compile(r" (?:said|says|wrote|writes|asked|replied|told|explained|added|lives|was born|sagte|schrieb|wohnt|a dit|habite|dijo|vive|сказала?|написала?|живёт)\b|,? [<(]?[\w.%+-]{1,64}@")
+PAIR = re.compile(r"([A-ZÀ-ÖØ-ÞŁŚŠŽČА-ЯЁ][^\W\d_A-ZА-Я]+) (?=([A-ZÀ-ÖØ-ÞŁŚŠŽČА-ЯЁ][^\W\d_A-ZА-Я]+)\b)")
 EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 NUMBERS = re.compile(r"""
     (?P<secret>(?<![0-9A-Za-z])(?=[0-9a-fA-F]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z]))
@@ -111,15 +119,15 @@ class Replacer:
     def _listed(self, name: str, groups: dict[str, list[str]], kind: str) -> str | None:
         for group, names in groups.items():
             if name in names:
-                return names[permute(names.index(name), len(names), self.key, f"{kind}/{group}")]
+                order = [permute(i, len(names), self.key, f"{kind}/{group}") for i in range(len(names))]
+                return names[order.index((order[names.index(name)] + 1) % len(names))]  # never the name itself
         return None
 
     def _surrogate(self, kind: str, text: str) -> str:
         if kind == "given":
-            return self._listed(text, GIVEN, kind) or text
+            return self._listed(text, GIVEN, kind) or same_format(text, self.key, kind, like=LISTED_GIVEN.__contains__)
         if kind == "family":
-            listed = {n for names in FAMILY.values() for n in names}
-            return self._listed(text, FAMILY, kind) or same_format(text, self.key, kind, like=lambda x: x in listed)
+            return self._listed(text, FAMILY, kind) or same_format(text, self.key, kind, like=LISTED_FAMILY.__contains__)
         if kind == "email":
             person, _, host = text.rpartition("@")
             labels = host.split(".")
@@ -139,6 +147,15 @@ class Replacer:
             return code + same_format(text[len(code) :], self.key, f"{kind}/{code}")
         return same_format(text, self.key, kind, like=luhn if kind == "number" else lambda _: None)
 
+    def _named(self, text: str, pair: re.Match) -> bool:
+        """Whether two capitalised words are a person's name, by one that is listed or by what stands beside them."""
+        start, end = pair.start(), pair.end(2)
+        if text[start - 1 : start].isalnum() or NO_NAME.fullmatch(pair[1]):
+            return False
+        if pair[1] in LISTED_GIVEN or pair[2] in LISTED_FAMILY or BEFORE.search(text[max(0, start - 24) : start]):
+            return True
+        return bool(AFTER.match(text, end)) and text[max(0, start - 4) : start].lower() != "the "
+
     def entities(self, text: str) -> list[tuple[int, int, str]]:
         """Start, end and kind of each entity, in order and without overlaps."""
         found = []
@@ -146,10 +163,17 @@ class Replacer:
             found += [(*m.span(), "email") for m in EMAIL.finditer(text)]
         if DIGITS.search(text):
             found += [(*m.span(), m.lastgroup) for m in NUMBERS.finditer(text)]
+        names: dict[str, str] = {}
         for m in NAME.finditer(text):
-            found += [(*m.span(g), "given" if g in "ac" else "family") for g in "abcd" if m[g]]
+            names |= {m[g]: "given" if g in "ac" else "family" for g in "abcd" if m[g] and m[g] not in names}
+        for m in PAIR.finditer(text):
+            if self._named(text, m):
+                names.setdefault(m[1], "given")
+                names.setdefault(m[2], "family")
+        if names:
+            found += [(*m.span(), names[m[0]]) for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, names))})\b", text)]
         out, at = [], 0
-        for start, end, kind in sorted(found):
+        for start, end, kind in sorted(found, key=lambda x: (x[0], -x[1])):
             if start >= at:
                 out.append((start, end, kind))
                 at = end
@@ -171,8 +195,11 @@ def replacer(key: str) -> Replacer:
 def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text`` and their number in ``n_replaced`` (a column of that name is replaced).
 
-    Texts without personal data stay as they are; null texts stay null.
+    Texts without personal data stay as they are; null texts stay null.  Fails if two entities would share a surrogate.
     """
+    shared = surrogate_collisions(docs, secret, text).first()
+    if shared:
+        raise ValueError(f"{shared['n']} entities of kind {shared['kind']} would share a surrogate")
     rest = docs.drop("n_replaced")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
 
