@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from vatio.llm import byte_bpe, fingerprints, fuzzy_lines, licences, near_duplicates, packing, quality, repeated_spans, surrogates, vectors
 from vatio.llm.components import connected_components
@@ -86,6 +87,13 @@ def test_similar_lines_are_kept_once(spark):
     assert got == {0: f"{line}\nfirst one", 1: None, 2: "", 3: "second one", 4: "\nthird one"}
 
 
+def test_short_lines_with_one_changed_letter_are_kept_once(spark):
+    draw = random.Random(2)
+    found = ["".join(draw.choices(letters, k=60)) for letters in ("abcdefghijklmnopqrstuvwxyz ", "абвгдежзийклмнопрстуфхцчшщ") for _ in range(20)]
+    docs = frame(spark, ["\n".join(found), "\n".join(f"{line[:30]}X{line[31:]}" for line in found)])
+    assert {r["id"]: r["n"] for r in fuzzy_lines.repeated_lines(docs).groupBy("id").agg(F.count("*").alias("n")).collect()} == {1: 40}
+
+
 def test_repeated_passages_go_and_clean_texts_stay(spark):
     passage = text(5, 80)
     docs = frame(spark, [f"{text(6)}. {passage}. {text(7)}.", text(8), None, f"{text(9)}. {passage}. {text(10)}."])

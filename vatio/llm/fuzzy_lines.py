@@ -1,6 +1,6 @@
 """Keeping one of each group of equal or nearly equal lines across documents.
 
-A line's character shingles are eight bytes of UTF-8 each.  Lines that agree
+A line's shingles are five characters each, in any script.  Lines that agree
 in a band of their signatures become candidates, exact Jaccard similarity on
 all shingles confirms the links, and union-find joins them.
 """
@@ -18,7 +18,7 @@ from vatio.llm.rewrite import remove_parts
 from vatio.llm.tasks import map_batches
 from vatio.session import reliable_checkpoint
 
-SHINGLE = 8
+SHINGLE = 5
 #: Two lines at 80 % agree in one of the bands with a chance of 99.8 %.
 BANDS, ROWS = 12, 4
 FACTORS = np.random.default_rng(6).integers(1, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -33,14 +33,33 @@ def lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, starts, ends, run_hashes(data, starts, ends), np.searchsorted(offsets, starts, side="right") - 1
 
 
-def packed(data: np.ndarray) -> np.ndarray:
-    """Each run of eight bytes as one number."""
-    return np.ndarray((len(data) - SHINGLE + 1,), "<u8", np.ascontiguousarray(data), strides=(1,))
+def characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character of UTF-8 text starts, and its bytes as one number."""
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    size = np.minimum(np.diff(np.append(at, len(data))), 4)
+    padded = np.concatenate([data, np.zeros(3, np.uint8)])
+    values = np.ndarray((len(data),), "<u4", padded, strides=(1,))[at]
+    return at, values & np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)[size]
+
+
+def hashed_runs(values: np.ndarray) -> np.ndarray:
+    """A hash of each run of as many characters as a shingle has."""
+    n = max(0, len(values) - SHINGLE + 1)
+    total = np.zeros(n, np.uint64)
+    for i in range(SHINGLE):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + values[i : i + n]
+    return mix(total)
+
+
+def long_enough(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which lines have at least a shingle."""
+    before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    return before[ends] - before[starts] >= SHINGLE
 
 
 def shingles(line: bytes) -> np.ndarray:
-    """The distinct shingles of a line's bytes."""
-    return distinct(packed(np.frombuffer(line, np.uint8)))
+    """The distinct shingles of a line."""
+    return distinct(hashed_runs(characters(np.frombuffer(line, np.uint8))[1]))
 
 
 def bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -49,12 +68,14 @@ def bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     i = 0
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + SPAN, side="right")))
-        low, n = starts[i], ends[i:j] - starts[i:j] - SHINGLE + 1
-        inside = np.zeros(ends[j - 1] - low - SHINGLE + 2, np.int8)
-        inside[starts[i:j] - low] += 1
-        inside[starts[i:j] - low + n] -= 1
-        values = packed(data[low : ends[j - 1]])[np.cumsum(inside[:-1], dtype=np.int8) > 0]
-        values = ((values * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
+        low = starts[i]
+        places, values = characters(data[low : ends[j - 1]])
+        first = np.searchsorted(places, starts[i:j] - low)
+        n = np.searchsorted(places, ends[i:j] - low) - first - SHINGLE + 1
+        inside = np.zeros(len(values) - SHINGLE + 2, np.int8)
+        inside[first] += 1
+        inside[first + n] -= 1
+        values = (hashed_runs(values)[np.cumsum(inside[:-1], dtype=np.int8) > 0] >> np.uint64(32)).astype(np.uint32)
         at = np.cumsum(n) - n
         least = np.stack([np.minimum.reduceat(values * f, at) for f in FACTORS], 1).astype(np.uint64).reshape(j - i, BANDS, ROWS)
         hashed = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (j - i, BANDS))
@@ -82,7 +103,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text
 
     def sketch(batch: pa.RecordBatch) -> pa.Table:
         data, starts, ends, hashes, _ = lines(batch["text"])
-        long = np.flatnonzero(ends - starts >= SHINGLE)
+        long = np.flatnonzero(long_enough(data, starts, ends))
         chosen = np.sort(long[np.unique(hashes[long], return_index=True)[1]])
         found = bands(data, starts[chosen], ends[chosen])
         return pa.table({"bucket": int64(found.ravel()), "id": np.repeat(int64(hashes[chosen]), BANDS)})
@@ -95,7 +116,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text
 
     def items(batch: pa.RecordBatch) -> pa.Table:
         data, starts, ends, hashes, _ = lines(batch["text"])
-        long = np.flatnonzero((ends - starts >= SHINGLE) & sieve.passes(int64(hashes)))
+        long = np.flatnonzero(long_enough(data, starts, ends) & sieve.passes(int64(hashes)))
         chosen = long[np.unique(hashes[long], return_index=True)[1]]
         found = [data[a:b].tobytes() for a, b in zip(starts[chosen], ends[chosen])]
         return pa.table({"line": int64(hashes[chosen]), "items": pa.array(found, pa.binary())})
