@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vatio.llm import byte_bpe, fingerprints, fuzzy_lines, licences, near_duplicates, packing, quality, repeated_spans, surrogates, vectors
+from vatio.llm import byte_bpe, fingerprints, fuzzy_lines, licences, near_duplicates, packing, quality, repeated_spans, surrogates, url_filter, vectors
 from vatio.sources.tables import load
 
 
@@ -68,3 +68,12 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices in all documents."""
     return licences.licence_notices(load(spark, tables_dir, "documents"))
+
+
+#: Which hosts and paths are let in or kept out whatever their words are.
+PAGE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page is let in, judged by its address."""
+    return url_filter.judge(load(spark, tables_dir, "pages"), PAGE_RULES)
