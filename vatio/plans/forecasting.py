@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vatio.functions.names import DEFAULT_MODEL
 from vatio.operators import forecast as fc
 from vatio.operators import history as hist
+from vatio.operators import moments
 from vatio.sources.tables import load
 
 AS_OF = "2026-03-02 10:00:00"
@@ -95,3 +96,9 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_run_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each container's slope and mean prediction changed between the two newest runs."""
     return fc.compare_last_runs(_forecasts(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the forecast replayed every 15 minutes of the history, beside that of the last value carried forward."""
+    samples = hist.dedup_cpu(_lines(spark, tables_dir))
+    return moments.backtest(samples.withColumn("contenedor", F.nullif("contenedor", F.lit(""))))
