@@ -50,5 +50,5 @@ def test_repeated_merge_keeps_rejected_lines_once(spark, tmp_path):
     for _ in range(2):
         assert storage.upsert_history(lines, table, rejected).count() == 1
     assert spark.read.parquet(rejected).count() == 1
-    (tmp_path / "table" / "v=000009").mkdir()
+    (tmp_path / "table" / "data" / "unfinished").mkdir()
     assert storage.upsert_history(lines, table, rejected).count() == 1

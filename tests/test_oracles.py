@@ -5,10 +5,11 @@ import os
 import pytest
 
 from tests.compare import compare
-from vatio.plans import energy, forecasting, history, metrics
+from vatio.plans import backfill, energy, forecasting, history, metrics
 from vatio.plans.oracles import oracle_sql
 
 JOBS = {
+    "history_backfill_merge": backfill.history_backfill_merge,
     **{n: getattr(history, n) for n in dir(history) if not n.startswith("_")},
     **{n: getattr(forecasting, n) for n in dir(forecasting) if not n.startswith("_")},
     **{n: getattr(metrics, n) for n in dir(metrics) if not n.startswith("_")},

@@ -39,6 +39,14 @@ def test_full_window_and_export_once(spark, tmp_path):
     assert head == "2026-03-02 08:00:00,a,cpu_usage,50.0,percent"
 
 
+def test_windows_far_apart_are_built_alone(spark, tmp_path):
+    samples = make_samples(spark, 1000)
+    ends = [BASE, BASE + dt.timedelta(seconds=900)]
+    far = storage.export_windows(samples, ends, str(tmp_path / "a")).drop("window_name").collect()
+    alone = [r for i, s in enumerate(ends) for r in storage.export_windows(samples, [s], str(tmp_path / f"b{i}")).drop("window_name").collect()]
+    assert sorted(far) == sorted(alone) and len(far) == 1200 + 400
+
+
 def test_stored_window_is_skipped_and_backfill_bounds(spark, tmp_path):
     samples = make_samples(spark)
     stored = spark.createDataFrame([("metricas_20260302T080000Z_20260302T080500Z.csv",)], "file_name string")

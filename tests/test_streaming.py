@@ -87,6 +87,29 @@ def test_windows_once_with_restart(spark, tmp_path):
     assert late_ticks == [NAIVE + dt.timedelta(minutes=5, seconds=s) for s in range(20)]
 
 
+def test_state_stays_level_and_late_reads_are_kept_aside(spark, tmp_path):
+    """Invented samples over two hours, one batch every ten minutes; the last batch repeats a file that was held up."""
+    job = cw.WindowJob(state=str(tmp_path / "state"), counts=str(tmp_path / "counts"), quarantine=str(tmp_path / "late"))
+
+    def batch(first, last):
+        at = [BASE + dt.timedelta(seconds=s) for s in range(first, last, 10)]
+        return spark.createDataFrame([(MEMORY_GAUGE, {SERVICE_LABEL: "a"}, t, 1.0, t) for t in at], SCHEMA)
+
+    sizes = []
+    for i in range(12):
+        cw.process_batch(spark, job, batch(600 * i, 600 * i + 600), i)
+        if i == 5:  # a batch replayed after a failure changes nothing
+            cw.process_batch(spark, job, batch(600 * i, 600 * i + 600), i)
+        sizes.append(sum(spark.read.parquet(f"{job.state}/open-{k}").count() for k in (0, 1) if os.path.exists(f"{job.state}/open-{k}")))
+    assert max(sizes[3:]) == sizes[3]
+    counts = cw.read_counts(spark, job).collect()
+    assert len(counts) == 23 and {r["muestras"] for r in counts} == {30}
+    assert cw.read_quarantine(spark, job).count() == 0
+    cw.process_batch(spark, job, batch(1200, 1260), 12)
+    assert len(cw.read_counts(spark, job).collect()) == len(counts)
+    assert cw.read_quarantine(spark, job).count() == 6
+
+
 def test_history_ingest_takes_each_file_once(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from vatio.functions.timefmt import MICROS, floor_time
 from vatio.operators.moments import slot_start
-from vatio.operators.windows import WINDOW_S
+from vatio.operators.windows import LOOK_BACK_S, WINDOW_S
 from vatio.plans.metrics import build_history
 from vatio.sources.tables import load
 
-#: A sample counts for at most so many seconds.
-LOOK_BACK_S = 300
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 RESULT = (
     "window_start timestamp, window_end timestamp, metrica string, filas bigint, filas_nuevas bigint, "

@@ -19,9 +19,10 @@ from vatio.operators import forecast as fc
 from vatio.operators import history as hist
 from vatio.operators import windows as win
 from vatio.operators.history import HISTORY_COLUMNS
+from vatio.operators.moments import slot_start
 from vatio.plans.metrics import build_history
 from vatio.session import reliable_checkpoint, work_dir
-from vatio.sources import catalog, jdbc
+from vatio.sources import catalog, jdbc, slices
 from vatio.sources import replies as rp
 from vatio.sources.files import TEXT_OPTIONS, exists, list_names, write_named_files
 from vatio.sources.history_files import TYPED_SCHEMA
@@ -101,8 +102,13 @@ def export_windows(
     if not starts:
         return read_history_files(spark, folder, [])
     lo, hi = starts[0], starts[-1] + dt.timedelta(seconds=window_s)
-    rows = build_history(samples, lo, hi, step_s, pattern)
     wanted = [epoch_micros(s) for s in starts]
+    reach = range(-(-win.LOOK_BACK_S // window_s) + 1)
+    needed = sorted({us - k * window_s * MICROS for us in wanted for k in reach})
+    if len(needed) < (wanted[-1] - needed[0]) // (window_s * MICROS) + 1:
+        # there are windows in between that nobody asked for
+        samples = samples.where(slot_start(F.unix_micros("ts"), window_s).isin(needed))
+    rows = build_history(samples, lo, hi, step_s, pattern)
     start_us = F.unix_micros(floor_time("instante", window_s))
     rows = rows.where(start_us.isin(wanted))
     written = write_history_windows(rows, folder, window_s)
@@ -319,20 +325,14 @@ def migrate_energy(
     splits: int = 2,
     properties: dict[str, str] | None = None,
 ) -> tuple[DataFrame, int]:
-    """Import the relational table in key ranges, refresh the text snapshot, register and count it."""
+    """Import the relational table in key ranges, write the text snapshot, let the external table read it, and count it."""
     props = properties if properties is not None else DERBY
     imported = jdbc.import_table(spark, url, table, "id", splits, props)
     imported = imported.select(
         *[F.col(c.upper()).alias(c) if c.upper() in imported.columns else F.col(c) for c in en.TABLE_COLUMNS]
     )
     write_snapshot(imported, snapshot_folder)
-    catalog.register_table(
-        spark,
-        catalog.ENERGY_DB,
-        catalog.ENERGY_TABLE,
-        catalog.SCHEMAS[(catalog.ENERGY_DB, catalog.ENERGY_TABLE)],
-        snapshot_folder,
-    )
+    catalog.point_table(spark, catalog.ENERGY_DB, catalog.ENERGY_TABLE, snapshot_folder)
     registered = catalog.scan(spark, catalog.ENERGY_DB, catalog.ENERGY_TABLE)
     total = registered.count()
     return registered.select(*en.SNAPSHOT_COLUMNS), total
@@ -465,21 +465,19 @@ def energy_db_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def external_table_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write energy, history and forecasts as headerless text, register each folder as an external table, list them.
 
-    A table that exists already stays where it is.
+    A table that exists already stays where it is, and nothing is written for it.
     """
     root = work_dir(spark, "warehouse")
-    write_snapshot(load(spark, tables_dir, "energy_readings"), f"{root}/{catalog.ENERGY_TABLE}")
-    rows = hist.typed_history(load(spark, tables_dir, "metric_history")).select(*HISTORY_COLUMNS)
-    rows.write.options(**_text_read_options()).csv(f"{root}/{catalog.HISTORY_TABLE}")
-    store_forecasts(load(spark, tables_dir, "cpu_forecasts"), f"{root}/{catalog.FORECAST_TABLE}")
-    return catalog.register_all(
-        spark,
-        {
-            (catalog.ENERGY_DB, catalog.ENERGY_TABLE): f"{root}/{catalog.ENERGY_TABLE}",
-            (catalog.METRICS_DB, catalog.HISTORY_TABLE): f"{root}/{catalog.HISTORY_TABLE}",
-            (catalog.METRICS_DB, catalog.FORECAST_TABLE): f"{root}/{catalog.FORECAST_TABLE}",
-        },
-    )
+    tables = {(catalog.ENERGY_DB, catalog.ENERGY_TABLE), (catalog.METRICS_DB, catalog.HISTORY_TABLE), (catalog.METRICS_DB, catalog.FORECAST_TABLE)}
+    absent = {name for db, name in tables if not catalog.table_exists(spark, db, name)}
+    if catalog.ENERGY_TABLE in absent:
+        write_snapshot(load(spark, tables_dir, "energy_readings"), f"{root}/{catalog.ENERGY_TABLE}")
+    if catalog.HISTORY_TABLE in absent:
+        rows = hist.typed_history(load(spark, tables_dir, "metric_history")).select(*HISTORY_COLUMNS)
+        rows.write.options(**_text_read_options()).csv(f"{root}/{catalog.HISTORY_TABLE}")
+    if catalog.FORECAST_TABLE in absent:
+        store_forecasts(load(spark, tables_dir, "cpu_forecasts"), f"{root}/{catalog.FORECAST_TABLE}")
+    return catalog.register_all(spark, {(db, name): f"{root}/{name}" for db, name in tables})
 
 
 # ---- keyed history table --------------------------------------------------------------
@@ -487,37 +485,21 @@ def external_table_register(spark: SparkSession, tables_dir: str) -> DataFrame:
 UPSERT_KEYS = ["instante", "contenedor", "metrica"]
 
 
-def _latest_version(spark: SparkSession, table: str) -> str | None:
-    from vatio.sources.files import _fs
-
-    fs, path = _fs(spark, table)
-    if not fs.exists(path):
-        return None
-    versions = sorted(
-        s.getPath().getName()
-        for s in fs.listStatus(path)
-        if s.getPath().getName().startswith("v=") and exists(spark, f"{s.getPath().toString()}/_SUCCESS")
-    )
-    return f"{table.rstrip('/')}/{versions[-1]}" if versions else None
+KEYED_SCHEMA = TYPED_SCHEMA + ", file_path string, line_no int"
 
 
 def read_keyed_history(spark: SparkSession, table: str) -> DataFrame:
-    """The current version of the keyed history table."""
-    current = _latest_version(spark, table)
-    if current is None:
-        return spark.createDataFrame([], TYPED_SCHEMA)
-    return spark.read.parquet(current).select(*HISTORY_COLUMNS)
+    """The current rows of the keyed history table."""
+    return slices.read_slices(spark, table, KEYED_SCHEMA).select(*HISTORY_COLUMNS)
 
 
 def upsert_history(lines: DataFrame, table: str, rejected: str) -> DataFrame:
     """Merge history lines into a keyed table: per (instante, contenedor, metrica) the greatest
     (file_path, line_no) wins, even when its value is NULL or NaN.
 
-    The table keeps each row's source so later merges compare against it; a
-    merge writes a new version folder (readers of the old one are never
-    disturbed) and merging the same files again yields the same rows.  Lines
-    whose time does not parse are added to ``rejected``, each once.  A version
-    whose write did not finish is passed over.
+    The table is kept by day, and a merge rewrites only the days it touches.  It keeps each row's source so
+    that later merges compare against it; merging the same files again yields the same rows.  Lines whose time
+    does not parse are added to ``rejected``, each once.  A merge that fails leaves the table as it was.
     """
     spark = lines.sparkSession
     refused = hist.rejected_lines(lines)
@@ -526,14 +508,11 @@ def upsert_history(lines: DataFrame, table: str, rejected: str) -> DataFrame:
         refused = refused.join(known, ["file_path", "line_no"], "left_anti").select(refused.columns)
     refused.write.mode("append").parquet(rejected)
     incoming = hist.typed_history(lines, keep_source=True).where(F.col("instante").isNotNull())
-    current = _latest_version(spark, table)
-    if current is not None:
-        incoming = spark.read.parquet(current).unionByName(incoming)
-    merged = hist.keep_last(incoming, UPSERT_KEYS, ["valor", "unidad", "file_path", "line_no"])
-    number = 1 if current is None else int(current.rsplit("v=", 1)[1]) + 1
-    while exists(spark, f"{table.rstrip('/')}/v={number:06d}"):
-        number += 1
-    merged.select(*HISTORY_COLUMNS, "file_path", "line_no").write.parquet(f"{table.rstrip('/')}/v={number:06d}")
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return hist.keep_last(stored.unionByName(new), ["slice", *UPSERT_KEYS], ["valor", "unidad", "file_path", "line_no"])
+
+    slices.merge_slices(incoming.withColumn("slice", F.date_format("instante", "yyyy-MM-dd")), table, KEYED_SCHEMA, merge)
     return read_keyed_history(spark, table)
 
 

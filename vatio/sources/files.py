@@ -4,13 +4,14 @@ Spark writes a folder of part files per output.  To give each window or run
 exactly one file with its own name, rows are hash-partitioned by name (one
 task writes each name, sorted within the task), written to a staging folder
 with ``partitionBy``, and each single part file is then renamed to its final
-name.  "Write once" is a check on the final name before the rename, so one job
-at a time should write a folder.  Only the staging folder this run created is
-removed, and only after every file has its name.
+name.  "Write once" rests on that last step, which fails if another writer has
+taken the name, so any number of jobs may write a folder.  Only the staging
+folder this run created is removed, and only after every file has its name.
 """
 
 from __future__ import annotations
 
+import os
 import urllib.parse
 import uuid
 
@@ -76,6 +77,13 @@ def _rename(spark: SparkSession, src: str, dst: str, replace: bool) -> bool:
     if fs.exists(dst_path):
         return False
     fs.mkdirs(dst_path.getParent())
+    if fs.getScheme() == "file":
+        # a link fails if the name is taken, while a local rename would replace the file
+        try:
+            os.link(fs.makeQualified(src_path).toUri().getPath(), fs.makeQualified(dst_path).toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
     if fs.rename(src_path, dst_path):
         return True
     if fs.exists(dst_path):

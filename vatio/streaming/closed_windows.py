@@ -8,12 +8,12 @@ to a quarantine table instead of being lost.
 
 Spark's watermark is defined on the grouping time, whereas here windows are
 by ``ts`` and closing is by ``received_at``, so the job keeps its own small
-state with ``foreachBatch``: every micro-batch stores its samples (partitioned
-by window and batch), records its newest arrival and the windows it touched,
-then emits the windows that became closed.  The newest arrival so far is the
-maximum recorded over the touched windows of all batches up to this one.  Every write is keyed by the batch
-id (dynamic partition overwrite) or write-once (history files), so a batch
-replayed after a failure or restart rewrites the same output, and the query
+state with ``foreachBatch``: the newest arrival so far, and the samples that
+some open window can still use.  Two state folders take turns.  Each micro-batch
+reads the one of the batch before it and overwrites the other, so that a batch
+replayed after a failure or restart starts from the same state, and samples
+that no open window reaches back to disappear.  Outputs are keyed by the batch id
+(dynamic partition overwrite) or write-once (history files), and the query
 checkpoint guarantees each input file is read exactly once.
 """
 
@@ -28,13 +28,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vatio.functions.timefmt import MICROS
 from vatio.functions.values import service
+from vatio.operators.windows import LOOK_BACK_S
 from vatio.plans.metrics import build_history
 from vatio.plans.storage import write_history_windows
 from vatio.sources.files import exists
+from vatio.streaming.clock import read_clock, write_clock
 
 SAMPLES_SCHEMA = "name string, labels map<string,string>, ts timestamp, value double, received_at timestamp"
-#: A sample counts for at most so many seconds.
-LOOK_BACK_S = 300
+OPEN_SCHEMA = SAMPLES_SCHEMA + ", wstart long"
 SAMPLE_COLUMNS = ["name", "labels", "ts", "value", "received_at"]
 
 
@@ -66,20 +67,17 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, job: WindowJob, batch: DataFrame, batch_id: int) -> list[int]:
-    """One micro-batch: store, quarantine, then emit newly closed windows. Returns their starts (µs)."""
+    """One micro-batch: quarantine, renew the state, then emit newly closed windows. Returns their starts (µs)."""
     w_us, l_us = job.window_s * MICROS, job.lateness_s * MICROS
+    before, old = read_clock(spark, job.state, batch_id)
     ts_us = F.unix_micros("ts")
-    tagged = batch.select(*SAMPLE_COLUMNS).withColumn("wstart", ts_us - F.pmod(ts_us, F.lit(w_us)))
-    tagged = tagged.withColumn("batch_id", F.lit(batch_id)).persist()
+    tagged = batch.select(*SAMPLE_COLUMNS).withColumn("wstart", ts_us - F.pmod(ts_us, F.lit(w_us))).persist()
+    closes = F.col("wstart") + F.lit(w_us + l_us)
     try:
-        _overwrite(tagged, f"{job.state}/samples", "wstart", "batch_id")
-        # too late for their window: by arrival, or because it was emitted before they were read
-        gone = _read(spark, f"{job.state}/emitted", "wstart long, batch_id int").where(F.col("batch_id") < F.lit(batch_id))
-        gone = gone.select("wstart", F.lit(True).alias("gone")).distinct()
-        late = tagged.join(gone, "wstart", "left").where(
-            F.col("gone") | (F.unix_micros("received_at") >= F.col("wstart") + F.lit(w_us + l_us))
-        )
         if job.quarantine:
+            # too late for their window: by arrival, or because it had closed before they were read
+            missed = F.lit(False) if before is None else closes <= F.lit(before)
+            late = tagged.where(missed | (F.unix_micros("received_at") >= closes))
             _overwrite(
                 late.select(
                     *SAMPLE_COLUMNS,
@@ -87,65 +85,47 @@ def process_batch(spark: SparkSession, job: WindowJob, batch: DataFrame, batch_i
                     ((F.unix_micros("received_at") - F.col("wstart") - F.lit(w_us)) / F.lit(float(MICROS))).alias(
                         "retraso_s"
                     ),
-                    "batch_id",
+                    F.lit(batch_id).alias("batch_id"),
                 ),
                 job.quarantine,
                 "batch_id",
             )
-        # the windows this batch touched, each with the batch's newest arrival
-        newest_here = tagged.agg(F.max(F.unix_micros("received_at"))).scalar()
-        _overwrite(
-            tagged.select("wstart", "batch_id").distinct().withColumn("newest", newest_here),
-            f"{job.state}/seen",
-            "batch_id",
-        )
+        arrived = tagged.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        newest = max((t for t in (before, arrived) if t is not None), default=None)
+        if newest is None:
+            return []
+        kept = _read(spark, f"{job.state}/open-{old}", OPEN_SCHEMA).unionByName(tagged)
+        if before is not None:
+            kept = kept.where(closes + F.lit(w_us * earlier_windows(job)) > F.lit(before))
+        kept.write.mode("overwrite").parquet(f"{job.state}/open-{1 - old}")
+        write_clock(spark, job.state, 1 - old, newest, batch_id)
     finally:
         tagged.unpersist()
 
-    seen = _read(spark, f"{job.state}/seen", "wstart long, newest long, batch_id int").where(
-        F.col("batch_id") <= F.lit(batch_id)
-    )
-    newest = seen.agg(F.max("newest")).first()[0]
-    if newest is None:
-        return []
-    emitted = _read(spark, f"{job.state}/emitted", "wstart long, batch_id int").where(
-        F.col("batch_id") < F.lit(batch_id)
-    )
+    stored = _read(spark, f"{job.state}/open-{1 - old}", OPEN_SCHEMA)
     reached = F.sequence(F.col("wstart"), F.col("wstart") + F.lit(w_us * earlier_windows(job)), F.lit(w_us))
-    candidates = seen.select(F.explode(reached).alias("wstart"))
-    closed = (
-        candidates.distinct()
-        .where(F.col("wstart") + F.lit(w_us + l_us) <= F.lit(newest))
-        .join(emitted.select("wstart"), on="wstart", how="left_anti")
-    )
+    closed = stored.select("wstart").distinct().select(F.explode(reached).alias("wstart")).distinct().where(closes <= F.lit(newest))
+    if before is not None:
+        closed = closed.where(closes > F.lit(before))
     starts = sorted(r[0] for r in closed.collect())
     if starts:
-        _emit(spark, job, starts, batch_id)
-    _overwrite(
-        spark.createDataFrame([(s, batch_id) for s in starts], "wstart long, batch_id int"),
-        f"{job.state}/emitted",
-        "batch_id",
-    )
+        _emit(spark, job, stored, starts, batch_id)
     return starts
 
 
-def _on_time(spark: SparkSession, job: WindowJob, starts: list[int], batch_id: int) -> DataFrame:
-    """Stored samples of the given windows and of those their look-back reaches, tagged with the window they serve."""
+def _on_time(stored: DataFrame, job: WindowJob, starts: list[int]) -> DataFrame:
+    """Samples of the given windows and of those their look-back reaches, tagged with the window they serve."""
     w_us, l_us = job.window_s * MICROS, job.lateness_s * MICROS
     serves = [(s, s - w_us * k) for s in starts for k in range(earlier_windows(job) + 1)]
-    needed = sorted({start for _, start in serves})
-    stored = _read(spark, f"{job.state}/samples", SAMPLES_SCHEMA + ", wstart long, batch_id int").where(
-        F.col("wstart").isin(needed) & (F.col("batch_id") <= F.lit(batch_id))
-    )
-    wanted = spark.createDataFrame(serves, "serves long, wstart long")
+    wanted = stored.sparkSession.createDataFrame(serves, "serves long, wstart long")
     return stored.join(F.broadcast(wanted), "wstart").where(
         F.unix_micros("received_at") < F.col("serves") + F.lit(w_us + l_us)
     )
 
 
-def _emit(spark: SparkSession, job: WindowJob, starts: list[int], batch_id: int) -> None:
+def _emit(spark: SparkSession, job: WindowJob, stored: DataFrame, starts: list[int], batch_id: int) -> None:
     w_us = job.window_s * MICROS
-    rows = _on_time(spark, job, starts, batch_id)
+    rows = _on_time(stored, job, starts)
     if job.counts:
         counted = (
             rows.where(F.col("wstart") == F.col("serves"))
