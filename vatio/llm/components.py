@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vatio.llm.arrays import mix
 from vatio.llm.tasks import map_batches, send_package
 from vatio.session import reliable_checkpoint
 
@@ -172,41 +173,63 @@ class Sieve:
         return self.words[(spread >> 6) % self.WORDS] >> (spread & 63) & 1 == 1
 
 
+def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether at least 8 of the 16 values, of four bits each, that two looks consist of are equal."""
+    differ = a ^ b
+    differ |= differ >> np.uint64(2)
+    differ |= differ >> np.uint64(1)
+    return np.bitwise_count(differ & np.uint64(0x1111111111111111)) <= 8
+
+
+class Buckets:
+    """Hubs of buckets seen so far.  A row that doesn't look like its bucket's hub moves on to a bucket of its kind."""
+
+    def __init__(self):
+        self.keys, self.ids, self.looks = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+
+    def link(self, keys: np.ndarray, ids: np.ndarray, looks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Links from rows to the hubs that they look like; the first of a new bucket becomes its hub."""
+        order = np.argsort(ids, kind="stable")
+        keys, ids, looks = keys[order], ids[order], looks[order]
+        while len(keys):
+            new, first = np.unique(keys, return_index=True)
+            first = first[~np.isin(new, self.keys, assume_unique=True)]
+            if len(first):
+                self.keys, self.ids, self.looks = (np.concatenate(c) for c in ((self.keys, keys[first]), (self.ids, ids[first]), (self.looks, looks[first])))
+                order = np.argsort(self.keys)
+                self.keys, self.ids, self.looks = self.keys[order], self.ids[order], self.looks[order]
+            at = np.searchsorted(self.keys, keys)
+            near = alike(looks, self.looks[at])
+            other = near & (ids != self.ids[at])
+            yield ids[other], self.ids[at[other]]
+            keys, ids, looks = mix(keys[~near] + np.uint64(1)), ids[~near], looks[~near]
+
+
 def bucket_links(rows: DataFrame) -> DataFrame:
-    """``rows(bucket, id)`` as links ``a, b`` from each member of a bucket to one other, without gathering buckets.
+    """``rows(bucket, id, look)`` as links ``a, b`` between members of a bucket that look alike, without gathering buckets.
 
-    The other is the smallest seen by then, so that chains of links stay short.
-    Memory in a task grows with its distinct buckets, not with a bucket's size.
+    Unrelated rows that share a bucket by chance stay apart.  Memory in a task grows with its distinct buckets,
+    not with a bucket's size.
     """
     send_package(rows.sparkSession)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, owner = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def flush() -> pa.RecordBatch:
-            nonlocal known, owner
-            keys = np.concatenate([known, *(k for k, _ in waiting)])
-            ids = np.concatenate([owner, *(i for _, i in waiting)])
-            order = np.lexsort((ids, keys))
-            keys, ids = keys[order], ids[order]
-            new = np.ones(len(keys), bool)
-            new[1:] = keys[1:] != keys[:-1]
-            at = np.flatnonzero(new)
-            hub = np.repeat(ids[at], np.diff(np.append(at, len(ids))))
-            known, owner = keys[at], ids[at]
+        buckets, waiting, size = Buckets(), [], 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            columns = [np.concatenate(c) for c in zip(*waiting)]
             waiting.clear()
-            return pa.record_batch([ids[hub != ids], hub[hub != ids]], ["a", "b"])
+            for a, b in buckets.link(*columns):
+                yield pa.record_batch([a, b], ["a", "b"])
 
-        size = 0
         for batch in batches:
             if batch.num_rows:
-                waiting.append((batch["bucket"].to_numpy(), batch["id"].to_numpy()))
+                waiting.append((batch["bucket"].to_numpy().view(np.uint64), batch["id"].to_numpy(), batch["look"].to_numpy().view(np.uint64)))
                 size += batch.num_rows
-            if size > max(500_000, len(known) // 2):
-                yield flush()
+            if size > max(500_000, len(buckets.keys) // 2):
+                yield from flush()
                 size = 0
         if waiting:
-            yield flush()
+            yield from flush()
 
-    return rows.select("bucket", "id").repartition("bucket").mapInArrow(link, "a bigint, b bigint")
+    return rows.select("bucket", "id", "look").repartition("bucket").mapInArrow(link, "a bigint, b bigint")

@@ -1,8 +1,9 @@
 """Keeping one of each group of equal or nearly equal lines across documents.
 
 A line's shingles are five characters each, in any script.  Lines that agree
-in a band of their signatures become candidates, exact Jaccard similarity on
-all shingles confirms the links, and union-find joins them.
+in a band of their signatures, and in half of a short look, become candidates;
+exact Jaccard similarity on all shingles confirms the links, and union-find joins
+them.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from vatio.llm.tasks import map_batches
 from vatio.session import reliable_checkpoint
 
 SHINGLE = 5
-#: Two lines at 80 % agree in one of the bands with a chance of 99.8 %.
-BANDS, ROWS = 12, 4
-FACTORS = np.random.default_rng(6).integers(1, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
+#: Smallest hashes of a line, and the bands drawn from them: two lines at 80 % agree in one with a chance of 99.6 %.
+VALUES, BANDS, ROWS = 64, 16, 5
+FACTORS = np.random.default_rng(6).integers(1, 1 << 31, VALUES, np.uint32) * np.uint32(2) + np.uint32(1)
+PICKS = np.arange(BANDS * ROWS).reshape(BANDS, ROWS) % VALUES
 #: Bytes whose signatures are computed together.
 SPAN = 1 << 17
 
@@ -62,9 +64,9 @@ def shingles(line: bytes) -> np.ndarray:
     return distinct(hashed_runs(characters(np.frombuffer(line, np.uint8))[1]))
 
 
-def bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One row of band hashes for each line, all at least a shingle long."""
-    out = np.empty((len(starts), BANDS), np.uint64)
+def bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of band hashes and a look (four bits each of 16 hashes) for each line, all at least a shingle long."""
+    out, looks = np.empty((len(starts), BANDS), np.uint64), np.zeros(len(starts), np.uint64)
     i = 0
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + SPAN, side="right")))
@@ -77,13 +79,15 @@ def bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         inside[first + n] -= 1
         values = (hashed_runs(values)[np.cumsum(inside[:-1], dtype=np.int8) > 0] >> np.uint64(32)).astype(np.uint32)
         at = np.cumsum(n) - n
-        least = np.stack([np.minimum.reduceat(values * f, at) for f in FACTORS], 1).astype(np.uint64).reshape(j - i, BANDS, ROWS)
+        least = np.stack([np.minimum.reduceat(values * f, at) for f in FACTORS], 1).astype(np.uint64)
         hashed = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (j - i, BANDS))
         for row in range(ROWS):
-            hashed = mix(hashed * np.uint64(0x9E3779B97F4A7C15) + least[:, :, row])
+            hashed = mix(hashed * np.uint64(0x9E3779B97F4A7C15) + least[:, PICKS[:, row]])
         out[i:j] = hashed
+        for k in range(16):
+            looks[i:j] |= (least[:, -1 - k] & np.uint64(15)) << np.uint64(4 * k)
         i = j
-    return out
+    return out, looks
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -105,11 +109,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text
         data, starts, ends, hashes, _ = lines(batch["text"])
         long = np.flatnonzero(long_enough(data, starts, ends))
         chosen = np.sort(long[np.unique(hashes[long], return_index=True)[1]])
-        found = bands(data, starts[chosen], ends[chosen])
-        return pa.table({"bucket": int64(found.ravel()), "id": np.repeat(int64(hashes[chosen]), BANDS)})
+        found, looks = bands(data, starts[chosen], ends[chosen])
+        return pa.table({"bucket": int64(found.ravel()), "id": np.repeat(int64(hashes[chosen]), BANDS), "look": np.repeat(int64(looks), BANDS)})
 
     places = map_batches(source, place, "line bigint, id bigint, part int")
-    families = connected_components(bucket_links(map_batches(source.select("text"), sketch, "bucket bigint, id bigint")))
+    families = connected_components(bucket_links(map_batches(source.select("text"), sketch, "bucket bigint, id bigint, look bigint")))
     families = reliable_checkpoint(families.select(F.col("id").alias("line"), F.col("component").alias("family")))
     known = reliable_checkpoint(places)
     sieve = Sieve(families, F.col("line"))

@@ -11,6 +11,8 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+#: Bytes of a slice of rows that array functions work on, unless a single row is larger.
+SLICE = 4 << 20
 PACKAGE = Path(__file__).resolve().parents[1]
 _sent: set[str] = set()
 
@@ -28,13 +30,24 @@ def send_package(spark: SparkSession) -> None:
     _sent.add(context.applicationId)
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in halves of halves, each of a few megabytes, so that what is computed of one stays small."""
+    if batch.nbytes <= SLICE or batch.num_rows < 2:
+        yield batch
+        return
+    half = batch.num_rows // 2
+    yield from slices(batch.slice(0, half))
+    yield from slices(batch.slice(half))
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table], schema: str) -> DataFrame:
-    """``function`` applied to each Arrow batch of rows."""
+    """``function`` applied to the rows, a few megabytes at a time."""
     send_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = function(batch)
-            yield from out.to_batches() if isinstance(out, pa.Table) else [out]
+            for part in slices(batch):
+                out = function(part)
+                yield from out.to_batches() if isinstance(out, pa.Table) else [out]
 
     return df.mapInArrow(run, schema)
