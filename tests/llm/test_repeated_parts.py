@@ -60,9 +60,9 @@ def test_large_batches_are_worked_on_in_slices():
 
 
 def test_bucket_members_that_look_different_stay_apart():
-    looks = np.array([0x1111111111111111, 0x1111111111110000, 0x2222222222222222, 0x2222222222222221], np.uint64)
-    buckets, links = components.Buckets(), []
-    for i in (0, 2, 1, 3):
-        one = np.array([i])
-        links += [(int(a[0]), int(b[0])) for a, b in buckets.link(np.zeros(1, np.uint64), one, looks[one]) if len(a)]
-    assert links == [(1, 0), (3, 2)]
+    one, two = 0x1111111111111111, 0x2222222222222222
+    rows = [(1, 0, one), (2, 1, one), (2, 2, two), (2, 3, one), (2, 4, two ^ 1), (3, 5, two), (3, 6, two), (4, 7, one), (5, 8, one), (5, 9, one)]
+    for size in range(1, 11):
+        parts = [tuple(np.array(c, t) for c, t in zip(zip(*rows[i : i + size]), (np.uint64, np.int64, np.uint64))) for i in range(0, 10, size)]
+        links = sorted((int(x), int(y)) for a, b in components.sorted_links(iter(parts)) for x, y in zip(a, b))
+        assert links == [(3, 1), (4, 2), (6, 5), (9, 8)]

@@ -181,21 +181,22 @@ def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(differ & np.uint64(0x1111111111111111)) <= 8
 
 
-class Buckets:
-    """Hubs of buckets seen so far.  A row that doesn't look like its bucket's hub moves on to a bucket of its kind."""
+class Hubs:
+    """Members of buckets that others are compared with.  Who doesn't look like its bucket's hub moves on to a bucket of its kind."""
 
     def __init__(self):
         self.keys, self.ids, self.looks = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
 
     def link(self, keys: np.ndarray, ids: np.ndarray, looks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Links from rows to the hubs that they look like; the first of a new bucket becomes its hub."""
+        """Links from rows to the hubs that they look like; the smallest of a new bucket becomes its hub."""
         order = np.argsort(ids, kind="stable")
         keys, ids, looks = keys[order], ids[order], looks[order]
         while len(keys):
             new, first = np.unique(keys, return_index=True)
             first = first[~np.isin(new, self.keys, assume_unique=True)]
             if len(first):
-                self.keys, self.ids, self.looks = (np.concatenate(c) for c in ((self.keys, keys[first]), (self.ids, ids[first]), (self.looks, looks[first])))
+                found = zip((self.keys, self.ids, self.looks), (keys[first], ids[first], looks[first]))
+                self.keys, self.ids, self.looks = (np.concatenate(c) for c in found)
                 order = np.argsort(self.keys)
                 self.keys, self.ids, self.looks = self.keys[order], self.ids[order], self.looks[order]
             at = np.searchsorted(self.keys, keys)
@@ -205,31 +206,39 @@ class Buckets:
             keys, ids, looks = mix(keys[~near] + np.uint64(1)), ids[~near], looks[~near]
 
 
+def sorted_links(batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links within buckets whose rows follow each other; only the hubs of the last bucket are carried along."""
+    last, hubs = None, Hubs()
+    for keys, ids, looks in batches:
+        if not len(keys):
+            continue
+        if keys[0] != last:
+            hubs = Hubs()
+        begun, end = np.searchsorted(keys, keys[0], "right"), np.searchsorted(keys, keys[-1])
+        yield from hubs.link(keys[:begun], ids[:begun], looks[:begun])
+        if end:  # there is more than one bucket: those in between that have several members, then the last
+            same = keys[begun + 1 : end] == keys[begun : max(begun, end - 1)]
+            several = begun + np.flatnonzero(np.append(same, False) | np.append(False, same)) if len(same) else slice(0, 0)
+            yield from Hubs().link(keys[several], ids[several], looks[several])
+            hubs = Hubs()
+            yield from hubs.link(keys[end:], ids[end:], looks[end:])
+        last = keys[-1]
+
+
 def bucket_links(rows: DataFrame) -> DataFrame:
     """``rows(bucket, id, look)`` as links ``a, b`` between members of a bucket that look alike, without gathering buckets.
 
-    Unrelated rows that share a bucket by chance stay apart.  Memory in a task grows with its distinct buckets,
-    not with a bucket's size.
+    Unrelated rows that share a bucket by chance stay apart.  Spark sorts the rows by bucket, so a task
+    keeps only the hubs of the bucket that it is in.
     """
     send_package(rows.sparkSession)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets, waiting, size = Buckets(), [], 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            columns = [np.concatenate(c) for c in zip(*waiting)]
-            waiting.clear()
-            for a, b in buckets.link(*columns):
+        # flipping the highest bit keeps Spark's order of signed numbers
+        columns = ((b["bucket"].to_numpy().view(np.uint64) ^ np.uint64(1 << 63), b["id"].to_numpy(), b["look"].to_numpy().view(np.uint64)) for b in batches)
+        for a, b in sorted_links(columns):
+            if len(a):
                 yield pa.record_batch([a, b], ["a", "b"])
 
-        for batch in batches:
-            if batch.num_rows:
-                waiting.append((batch["bucket"].to_numpy().view(np.uint64), batch["id"].to_numpy(), batch["look"].to_numpy().view(np.uint64)))
-                size += batch.num_rows
-            if size > max(500_000, len(buckets.keys) // 2):
-                yield from flush()
-                size = 0
-        if waiting:
-            yield from flush()
-
-    return rows.select("bucket", "id", "look").repartition("bucket").mapInArrow(link, "a bigint, b bigint")
+    rows = rows.select("bucket", "id", "look").repartition("bucket").sortWithinPartitions("bucket")
+    return rows.mapInArrow(link, "a bigint, b bigint")
