@@ -20,7 +20,7 @@ from vatio.llm.tasks import map_batches
 from vatio.session import reliable_checkpoint
 
 SHINGLE = 5
-#: Smallest hashes of a line, and the bands drawn from them: two lines at 80 % agree in one with a chance of 99.6 %.
+#: Smallest hashes of a line, and the bands drawn from them: two lines at 80 % agree in one, and look alike, with a chance of 99.5 %.
 VALUES, BANDS, ROWS = 64, 16, 5
 FACTORS = np.random.default_rng(6).integers(1, 1 << 31, VALUES, np.uint32) * np.uint32(2) + np.uint32(1)
 PICKS = np.arange(BANDS * ROWS).reshape(BANDS, ROWS) % VALUES
