@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatio.operators import energy as en
+from vatio.operators import profiles
 from vatio.sources.tables import load
 
 AS_OF = "2026-03-02 08:00:00"
@@ -87,3 +88,18 @@ def energy_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad data lines of each archive's loaded member, with the reason they were refused."""
     verdicts = en.line_verdicts(_lines(spark, tables_dir))
     return verdicts.where(F.col("motivo") != F.lit(en.REASON_OK)).select("archive", "member", "line_no", "line", "motivo")
+
+
+def _repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    energy = _energy(spark, tables_dir)
+    return en.repair(energy, en.repeated_readings(energy))
+
+
+def energy_hourly_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumption and generation per plant sheet for every hour, missing ones estimated from other days."""
+    return profiles.fill_hours(_repaired(spark, tables_dir))
+
+
+def energy_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings far from what their plant sheet usually consumes or generates at that hour of day."""
+    return profiles.outliers(_repaired(spark, tables_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vatio.operators import forecast as fc
 from vatio.operators import history as hist
 from vatio.operators import reports
+from vatio.operators import usage
 from vatio.operators import windows
 from vatio.sources.tables import load
 
@@ -147,3 +148,8 @@ def history_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_gaps(spark: SparkSession, tables_dir: str, min_gap_s: int = 60) -> DataFrame:
     """Stretches of the stored history longer than a minute with no row, per container and metric."""
     return hist.gaps(_lines(spark, tables_dir), min_gap_s)
+
+
+def load_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely one container's CPU follows another's of the same folder, at once or up to five minutes later."""
+    return usage.load_correlation(hist.by_minute(_lines(spark, tables_dir)))

@@ -21,7 +21,7 @@ from vatio.functions.names import (
     NET_TRANSMIT_COUNTER,
 )
 from vatio.operators import series as ts
-from vatio.operators import windows
+from vatio.operators import usage, windows
 from vatio.sources import replies as rp
 from vatio.sources.tables import load
 
@@ -241,3 +241,13 @@ def network_peak(
         )
         .orderBy(F.asc_nulls_last("contenedor"), "direccion")
     )
+
+
+def service_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU seconds, MiB hours and network bytes that each container used per hour."""
+    return usage.hourly_usage(_samples(spark, tables_dir))
+
+
+def container_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each container's lives between restarts, with the CPU time used and the memory held."""
+    return usage.lifetimes(_samples(spark, tables_dir))
