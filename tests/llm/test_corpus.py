@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vatio.llm import byte_bpe, fingerprints, fuzzy_lines, licences, near_duplicates, packing, quality, repeated_spans, surrogates, vectors
+from vatio.llm import byte_bpe, fingerprints, fuzzy_lines, near_duplicates, packing, quality, repeated_spans, surrogates, vectors
 from vatio.llm.components import connected_components
 
 DOC = "doc_id bigint, text string, extra string"
@@ -191,12 +191,6 @@ def test_nearest_vectors_are_found_among_hundreds_of_lists(spark):
     assert len(true & {tuple(r) for r in found}) >= 0.9 * len(true)
 
 
-@pytest.mark.parametrize("line, licence", [("Released under the MIT License.", "MIT"), ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"), ("No licence was found on the table.", None)])
-def test_licences_are_confirmed_by_wording(line, licence):
-    found = licences.identify(line)
-    assert (found and found[0]) == licence
-
-
 def test_quality_is_learned_on_other_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     rows = quality.quality_scores(docs, labels).where("held_out").join(labels, "doc_id").select("score", "quality").toPandas()
