@@ -139,6 +139,27 @@ def test_names_are_replaced_in_all_their_mentions(spark):
     assert own.replace("Dear Sir, The White House said no.")[1] == 0
 
 
+@pytest.mark.parametrize("value", [
+    "United Nations said no. The United team met the Nations cup.", "Prime Minister said so.", "Dear Customer Service, thank you.", "Contact Customer Support in May 2019.",
+])
+def test_words_that_are_no_names_stay(value):
+    assert surrogates.Replacer("test").replace(value) == (value, 0)
+
+
+def test_names_are_found_without_hints_and_only_where_they_are_names():
+    # invented people
+    own = surrogates.Replacer("test")
+    for value in ("Peter Novak is here", "Priya Sharma came", "MARIA GARCIA signed"):
+        changed, n = own.replace(value)
+        assert n == 2 and changed.split()[2:] == value.split()[2:] and not set(changed.split()[:2]) & set(value.split()[:2])
+    assert own.replace("MARIA GARCIA")[0] == own.replace("Maria Garcia")[0].upper()
+    changed, n = own.replace("Mrs May spoke in May 2019.")
+    assert n == 1 and changed.startswith("Mrs ") and changed.endswith(" spoke in May 2019.") and "Mrs May" not in changed
+    unlisted = [f"Frau {a}{b}{c}a" for a in "BDGKL" for b in "aeiou" for c in "lmnrst"]
+    changed = [own.replace(x)[0] for x in unlisted]
+    assert len(set(changed)) == len(unlisted) and all(x.endswith("a") and x[6] in "aeiou" for x in changed)
+
+
 def test_shared_surrogates_are_refused(spark, monkeypatch):
     # invented people
     docs = frame(spark, ["Anna Schmidt", "Frau Weber", None])

@@ -20,32 +20,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vatio.llm.names import ALSO_WORDS, FAMILY, GIVEN, NO_NAME, TITLES
 from vatio.llm.tasks import map_batches
 
-#: Given names by gender and script, and family names by script, that are recognised and drawn from.
-GIVEN = {
-    "female latin": "Alice Anna Carmen Charlotte Claire Elena Emily Emma Hannah Julia Laura Lucia Maria Marie Olivia Sarah Sofia Sophie".split(),
-    "male latin": "Alexander Antonio Carlos Daniel David Felix Henry James Javier John Louis Lukas Michael Paul Pierre Robert Thomas William".split(),
-    "female cyrillic": "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана".split(),
-    "male cyrillic": "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
-}
-FAMILY = {
-    "latin": "Anderson Bernard Brown Davis Dubois Fernandez Fischer Garcia Johnson Jones Lopez Martin Martinez Meyer Miller Moreau Mueller Schmidt Schneider Smith Taylor Weber Williams Wilson".split(),
-    "cyrillic": "Бондаренко Коваленко Кравченко Лысенко Мельниченко Савченко Ткаченко Шевченко".split(),
-}
 LISTED_GIVEN, LISTED_FAMILY = ({n for names in groups.values() for n in names} for groups in (GIVEN, FAMILY))
-TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Señor|Señora|Monsieur|Madame"
 #: Letters and digits that stand for each other.
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"]
 
-_given = "|".join(n for names in GIVEN.values() for n in names)
-_family = "|".join(n for names in FAMILY.values() for n in names)
-NAME = re.compile(rf"\b(?:(?:{TITLES})\.? (?:(?P<a>{_given}) )?(?P<b>[^\W\d_a-zа-я][^\W\d_A-ZА-Я]+)|(?P<c>{_given}) (?P<d>{_family}))\b")
-#: Capitalised words that begin no name, and what stands before or after a name that is not listed.
-NO_NAME = re.compile("The|This|That|These|Those|And|But|For|From|With|When|Where|While|Our|Your|Their|His|Her|In|On|At|By|To|As|If|Is|It|Of|Or|We|He|She|They|You|Sir|Madam|All|Team|Friends?|Colleagues?|Der|Die|Das|Und|Les?|La|Une?|El|Los|Las|" + TITLES)
-BEFORE = re.compile(r"\b(?:[Mm]y name is|[Nn]ame:|I am|I'm|[Dd]ear|[Ss]incerely,|[Rr]egards,|[Ss]igned,?|[Cc]ontact|[Aa]uthor:|[Ww]ritten by|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут)\s+\Z")
-AFTER = re.compile(r" (?:said|says|wrote|writes|asked|replied|told|explained|added|lives|was born|sagte|schrieb|wohnt|a dit|habite|dijo|vive|сказала?|написала?|живёт)\b|,? [<(]?[\w.%+-]{1,64}@")
-PAIR = re.compile(r"([A-ZÀ-ÖØ-ÞŁŚŠŽČА-ЯЁ][^\W\d_A-ZА-Я]+) (?=([A-ZÀ-ÖØ-ÞŁŚŠŽČА-ЯЁ][^\W\d_A-ZА-Я]+)\b)")
+#: Letters of names stand for others of their kind, so that a made-up name can be spoken.
+NAME_LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
+
+_word = r"[A-ZÀ-ÖØ-ÞŁŚŠŽČА-ЯЁ][^\W\d_A-ZА-ЯЁ]+"
+TITLED = re.compile(rf"\b(?:{TITLES})\.? ({_word})(?: ({_word}))?")
+PAIR = re.compile(rf"(?<!\w)({_word}) (?=({_word})\b)")
+CAPITALS = re.compile(r"(?<!\w)([A-ZА-ЯЁ]{2,}) (?=([A-ZА-ЯЁ]{2,})(?!\w))")
+#: What stands before or after a name that is not listed.
+BEFORE = re.compile(r"\b(?:[Mm]y name is|[Nn]ame:|I am|I'm|[Ss]incerely,|[Rr]egards,|[Ss]igned,?|[Cc]ontact|[Aa]uthor:|[Ww]ritten by|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут)\s+\Z")
+AFTER = re.compile(r",? [<(]?[\w.%+-]{1,64}@")
+ARTICLE = re.compile(r"\b(?:the|an?|der|die|das|dem|den|le|la|les|el|los|las)\s\Z", re.I)
 EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 NUMBERS = re.compile(r"""
     (?P<secret>(?<![0-9A-Za-z])(?=[0-9a-fA-F]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z]))
@@ -75,14 +67,17 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
 
 
 def same_format(text: str, key: bytes, kind: str, alphabets: list[str] | None = None, like: Callable[[str], object] = lambda _: None) -> str:
-    """Another text with letters and digits in the same places, of which ``like`` says the same."""
+    """Another text with letters and digits in the same places, of which ``like`` says the same.
+
+    The permutation is followed until that holds, at the latest where it comes back to the text itself.
+    """
     sets = [next((a for a in alphabets or ALPHABETS if c in a), c) for c in text]
     form = "".join(a[0] for a in sets)
     size = 1
     for a in sets:
         size *= len(a)
     wanted, out = like(text), text
-    for _ in range(2000):
+    while True:
         number = 0
         for c, a in zip(out, sets):
             number = number * len(a) + a.index(c)
@@ -94,7 +89,6 @@ def same_format(text: str, key: bytes, kind: str, alphabets: list[str] | None =
         out = "".join(reversed(found))
         if like(out) == wanted:
             return out
-    return out
 
 
 def luhn(text: str) -> bool:
@@ -124,10 +118,12 @@ class Replacer:
         return None
 
     def _surrogate(self, kind: str, text: str) -> str:
-        if kind == "given":
-            return self._listed(text, GIVEN, kind) or same_format(text, self.key, kind, like=LISTED_GIVEN.__contains__)
-        if kind == "family":
-            return self._listed(text, FAMILY, kind) or same_format(text, self.key, kind, like=LISTED_FAMILY.__contains__)
+        if kind in ("given", "family"):
+            if len(text) > 1 and text.isupper():
+                return self.surrogate(kind, text.title()).upper()
+            groups, listed = (GIVEN, LISTED_GIVEN) if kind == "given" else (FAMILY, LISTED_FAMILY)
+            # the end of a name often tells the gender
+            return self._listed(text, groups, kind) or same_format(text[:-1], self.key, f"{kind}/{text[-1]}", NAME_LETTERS, lambda x: x + text[-1] in listed) + text[-1]
         if kind == "email":
             person, _, host = text.rpartition("@")
             labels = host.split(".")
@@ -147,31 +143,38 @@ class Replacer:
             return code + same_format(text[len(code) :], self.key, f"{kind}/{code}")
         return same_format(text, self.key, kind, like=luhn if kind == "number" else lambda _: None)
 
-    def _named(self, text: str, pair: re.Match) -> bool:
-        """Whether two capitalised words are a person's name, by one that is listed or by what stands beside them."""
-        start, end = pair.start(), pair.end(2)
-        if text[start - 1 : start].isalnum() or NO_NAME.fullmatch(pair[1]):
-            return False
-        if pair[1] in LISTED_GIVEN or pair[2] in LISTED_FAMILY or BEFORE.search(text[max(0, start - 24) : start]):
-            return True
-        return bool(AFTER.match(text, end)) and text[max(0, start - 4) : start].lower() != "the "
+    def _names(self, text: str) -> list[tuple[int, int, str]]:
+        """Names by their title, by a listed part or by what stands beside them, and their later mentions alone."""
+        found: dict[tuple[int, int], str] = {}
+        for m in TITLED.finditer(text):
+            if m[1] not in NO_NAME:
+                last = 2 if m[2] and m[2] not in NO_NAME and (m[1] in LISTED_GIVEN or m[2] in LISTED_FAMILY) else 1
+                found |= {m.span(1): "given", m.span(last): "family"}
+        for m in PAIR.finditer(text):
+            if m[1] in NO_NAME or m[2] in NO_NAME or m[1] in TITLES.split("|"):
+                continue
+            if m[1] in LISTED_GIVEN or m[2] in LISTED_FAMILY or BEFORE.search(text[max(0, m.start() - 24) : m.start()]) or AFTER.match(text, m.end(2)):
+                found.setdefault(m.span(1), "given")
+                found.setdefault(m.span(2), "family")
+        for m in CAPITALS.finditer(text):
+            if m[1].title() in LISTED_GIVEN and (m[2].title() in LISTED_FAMILY or m[2].title() not in NO_NAME):
+                found |= {m.span(1): "given", m.span(2): "family"}
+        names = {text[a:b]: kind for (a, b), kind in sorted(found.items(), reverse=True)}
+        # a word that also stands there in small letters, or after an article, is a name only where it was found
+        alone = [n for n in names if n not in ALSO_WORDS and not re.search(rf"\b{re.escape(n.lower())}\b", text)]
+        if alone:
+            for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, alone))})\b", text):
+                if m.span() not in found and not ARTICLE.search(text[max(0, m.start() - 5) : m.start()]):
+                    found[m.span()] = names[m[0]]
+        return [(a, b, names[text[a:b]]) for a, b in found]
 
     def entities(self, text: str) -> list[tuple[int, int, str]]:
         """Start, end and kind of each entity, in order and without overlaps."""
-        found = []
+        found = self._names(text)
         if "@" in text:
             found += [(*m.span(), "email") for m in EMAIL.finditer(text)]
         if DIGITS.search(text):
             found += [(*m.span(), m.lastgroup) for m in NUMBERS.finditer(text)]
-        names: dict[str, str] = {}
-        for m in NAME.finditer(text):
-            names |= {m[g]: "given" if g in "ac" else "family" for g in "abcd" if m[g] and m[g] not in names}
-        for m in PAIR.finditer(text):
-            if self._named(text, m):
-                names.setdefault(m[1], "given")
-                names.setdefault(m[2], "family")
-        if names:
-            found += [(*m.span(), names[m[0]]) for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, names))})\b", text)]
         out, at = [], 0
         for start, end, kind in sorted(found, key=lambda x: (x[0], -x[1])):
             if start >= at:
