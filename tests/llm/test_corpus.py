@@ -212,6 +212,18 @@ def test_nearest_vectors_are_found_among_hundreds_of_lists(spark):
     assert len(true & {tuple(r) for r in found}) >= 0.9 * len(true)
 
 
+def test_a_walk_over_the_graph_finds_the_nearest_centres():
+    draw = np.random.default_rng(5)
+    centres = vectors.fit_centres(draw.normal(size=(20_000, 64)), 5000)
+    x = draw.normal(size=(200, 64))
+    assert len(centres.points) > vectors.VIEW * centres.graph.shape[1] // 4  # else all are measured
+    near, distance = centres.nearest(x, vectors.COPIES)
+    exact = ((x[:, None] - centres.points[None]) ** 2).sum(axis=2)
+    true = np.argsort(exact, axis=1)[:, : vectors.COPIES]
+    assert np.mean([len(set(a) & set(b)) for a, b in zip(near, true)]) >= 0.9 * vectors.COPIES
+    assert np.allclose(distance, np.take_along_axis(exact, near, 1), rtol=1e-4)
+
+
 def test_quality_is_learned_on_other_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     rows = quality.quality_scores(docs, labels).where("held_out").join(labels, "doc_id").select("score", "quality").toPandas()
