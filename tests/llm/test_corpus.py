@@ -80,6 +80,15 @@ def test_packing_is_gapless_and_tight():
     assert sequence.max() + 1 <= len(room)
 
 
+def test_long_documents_are_packed_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP", 50)
+    docs = frame(spark, [text(i, 900) for i in range(20)] + [None, ""])
+    rows = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), size=16).toPandas()
+    assert (rows.sequence_id // 2**32).nunique() > 10 and set(rows.doc_id) == set(range(22))
+    assert (rows.groupby("sequence_id").length.sum() <= 16).all()
+    assert (rows.groupby("doc_id").length.sum() == rows.groupby("doc_id").apply(lambda r: (r.start + r.length).max())).all()
+
+
 def test_similar_lines_are_kept_once(spark):
     line = text(3, 30)
     docs = frame(spark, [f"{line}\nfirst one", None, "", f"second one\n{line}x", f"{line}\n\nthird one"])

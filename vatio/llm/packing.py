@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from vatio.llm.pretokens import Encoder
 from vatio.llm.tasks import map_batches, send_package
 
-#: Documents whose last pieces are packed together in one task; a task wastes less than one sequence.
+#: Pieces packed together in one task, at most about; a task wastes less than one sequence.
 GROUP = 10_000
 
 
@@ -98,7 +98,8 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end: int = 0, key: s
         return table.drop_columns(["group"]).append_column("sequence_id", pa.array(sequence + (group << 32))).append_column("offset", pa.array(offset))
 
     send_package(docs.sparkSession)
-    groups = -(-docs.count() // GROUP) or 1
+    most = docs.agg(F.count("*") + F.coalesce(F.sum(F.octet_length(text)), F.lit(0)) / size).first()[0]  # a token has a byte or more
+    groups = int(most) // GROUP + 1
     columns = f"key {docs.schema[key].dataType.simpleString()}, piece int, start bigint, length bigint, ids_crc32 bigint"
     pieces = map_batches(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), cut, columns)
     group = F.pmod(F.xxhash64("key", "piece", "ids_crc32"), F.lit(groups))

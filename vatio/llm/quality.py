@@ -160,7 +160,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, thr
     pooled = reliable_checkpoint(map_batches(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), features, f"key {kind}, features binary"))
     held_out = F.coalesce(F.crc32(F.col("key").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     learned = labels.select(F.col(key).alias("key"), "quality").where(F.col("quality").isNotNull() & ~held_out).distinct()
-    rows = pooled.join(learned, "key").orderBy(F.xxhash64("key"), "key", "quality").limit(sample).select("features", "quality").collect()
+    known = pooled.join(learned, "key")
+    share = min(1.0, 1.2 * sample / max(known.count(), 1))  # chosen by hash before they are sent, so each task sends its part only
+    known = known.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    rows = known.orderBy(F.xxhash64("key"), "key", "quality").limit(sample).select("features", "quality").collect()
     width = 2 * SIZE + 3
     net = train(np.frombuffer(b"".join(bytes(r["features"]) for r in rows), np.float32).reshape(-1, width), np.array([r["quality"] for r in rows], np.float64))
 
