@@ -66,3 +66,16 @@ def test_bucket_members_that_look_different_stay_apart():
         parts = [tuple(np.array(c, t) for c, t in zip(zip(*rows[i : i + size]), (np.uint64, np.int64, np.uint64))) for i in range(0, 10, size)]
         links = sorted((int(x), int(y)) for a, b in components.sorted_links(iter(parts)) for x, y in zip(a, b))
         assert links == [(3, 1), (4, 2), (6, 5), (9, 8)]
+
+
+def test_many_bucket_members_travel_in_few_rows(monkeypatch):
+    draw = np.random.default_rng(5)
+    keys, ids = draw.integers(0, 1 << 64, 30_000, np.uint64, endpoint=False), np.arange(60_000)
+    table = components.bucket_cells(np.tile(keys, 2), ids, np.zeros(60_000, np.uint64))
+    assert table.num_rows <= 1 << components.PART_BITS
+    rows = list(zip(table["part"].to_pylist(), table["cells"].to_pylist()))
+    halves = [(part, half) for part, cells in rows for half in (cells[:24], cells[24:])]
+    for limit in (components.PART_BYTES, 1):  # at once, and piece by piece
+        monkeypatch.setattr(components, "PART_BYTES", limit)
+        links = {(int(x), int(y)) for a, b in components.part_links(iter(halves)) for x, y in zip(a, b)}
+        assert {(max(x), min(x)) for x in links} == {(i + 30_000, i) for i in range(30_000)}
