@@ -208,6 +208,14 @@ def test_nearest_vectors_match_brute_force(spark):
     assert (600, 1) not in got and hits >= 27
 
 
+def test_vectors_of_queries_are_not_repeated_for_each_list(spark, monkeypatch):
+    made, run = [], vectors.map_batches
+    monkeypatch.setattr(vectors, "map_batches", lambda df, function, schema: made.append(schema) or run(df, function, schema))
+    df = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(300)], "vec_id bigint, embedding array<double>")
+    assert vectors.nearest_vectors(df, df.where("vec_id < 2"), 3).count() == 6
+    assert [schema for schema in made if "query" in schema] == ["query bigint, list bigint, place bigint"]
+
+
 def test_nearest_vectors_are_found_among_hundreds_of_lists(spark):
     rows = np.random.default_rng(1).normal(size=(60_000, 64))
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)

@@ -198,6 +198,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: st
 
     def lists(batch: pa.RecordBatch, query: bool) -> pa.Table:
         rows = lifted(batch["x"].flatten().to_numpy().reshape(-1, size), query)
+        # a query may search hundreds of lists, so its vector isn't repeated for each
+        kept = batch.select(["query"]) if query else batch
         rows_at, found, places = ([np.zeros(0, np.int64)] for _ in range(3))
         for low in range(0, len(rows), 256):
             part = rows[low : low + 256]
@@ -206,13 +208,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: st
             rows_at.append(row + low)
             found.append(near[row, place])
             places.append(place)
-        table = pa.Table.from_batches([batch]).take(pa.array(np.concatenate(rows_at))).append_column("list", pa.array(np.concatenate(found)))
+        table = pa.Table.from_batches([kept]).take(pa.array(np.concatenate(rows_at))).append_column("list", pa.array(np.concatenate(found)))
         return table.append_column("place", pa.array(np.concatenate(places))) if query else table
 
     kind = vectors.schema[key].dataType.simpleString()
     members = reliable_checkpoint(map_batches(points.select("point", "x"), lambda b: lists(b, False), f"point {kind}, x array<double>, list bigint"))
     chunks = reliable_checkpoint(members.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")))
-    wanted = reliable_checkpoint(map_batches(alike.select("query", "x"), lambda b: lists(b, True), f"query {kind}, x array<double>, list bigint, place bigint").drop("x"))
+    wanted = reliable_checkpoint(map_batches(alike.select("query", "x"), lambda b: lists(b, True), f"query {kind}, list bigint, place bigint"))
     last = wanted.agg(F.max("place")).first()[0] or 0
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
