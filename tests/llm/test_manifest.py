@@ -74,3 +74,10 @@ def test_manifest_of_odd_tables(spark):
     assert one["proof_sha256"] == digest() and one["verified"]
     rows = manifest.audit(spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (None, None, None)], kind), {}, ["text"]).collect()
     assert len(rows) == 3 and len({r["leaf"] for r in rows}) == 2 and all(r["verified"] for r in rows)
+
+
+def test_every_copy_is_folded_with_its_proof(spark, monkeypatch):
+    monkeypatch.setattr(manifest, "fold", lambda leaf, proof: F.concat(leaf, F.lit("!")))
+    docs = spark.createDataFrame([(1, "a", "x", "x"), (2, "a", "y", "z")], "doc_id bigint, source string, text string, found string")
+    rows = manifest.audit(docs, {"text": "found"}, ["text"]).collect()
+    assert {r["folded_root"] for r in rows} == {digest("1:x") + "!", digest("1:z") + "!"} and not any(r["verified"] for r in rows)

@@ -181,12 +181,11 @@ def audit(docs: DataFrame, found: dict[str, str], columns: list[str] = FIELDS, k
 
     The copy has the values of other columns in the place of some: ``found`` maps a column to the one that holds
     what was found.  Rows are leaves even where they repeat or have null keys; equal rows have equal leaves.
-    An empty table gives no rows.  Texts of any length are hashed whole, where they are read.
+    Every copy is folded with its proof, also where nothing in it differs.  An empty table gives no rows.  Texts of any length are hashed whole, where they are read.
     """
     leaf, copy = record_digest(columns), record_digest([found.get(c, c) for c in columns])
     leaves = docs.select(F.col(key).alias("key"), F.col(group).alias("family_name"), leaf.alias("digest"), copy.alias("copy"))
-    proved = prove(reliable_checkpoint(leaves.withColumn("copy", F.nullif("copy", "digest"))))
+    proved = prove(reliable_checkpoint(leaves))
     siblings = F.concat_ws("", F.transform("proof", lambda step: F.concat(step["before"], step["after"])))
-    folded = F.when(F.col("copy").isNull(), F.col("root")).otherwise(fold("copy", "proof"))
-    rows = proved.select(F.col("key").alias(key), F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
+    rows = proved.select(F.col("key").alias(key), F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), fold("copy", "proof").alias("folded_root"))
     return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
