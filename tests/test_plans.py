@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.compare import close, norm
-from vatio.plans import energy, forecasting, history, metrics
+from vatio.plans import energy, forecasting, history, lateness, metrics
 
 JOBS = [
     history.memory_mean, history.before_after, history.history_dedup, history.history_upsert,
@@ -55,3 +55,9 @@ def test_result_does_not_depend_on_partitions(spark, data_dir, job):
     assert len(out[0]) == len(out[1])
     for a, b in zip(*out):
         assert all(close(x, y, rel=1e-9, abs_=1e-9) for x, y in zip(a, b))
+
+
+@pytest.mark.parametrize("job", [metrics.counter_resets, metrics.service_usage, lateness.late_sample_impact], ids=lambda j: j.__name__)
+def test_no_hash_table_holds_every_sample(spark, data_dir, job):
+    plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate(keys=" in line and "ts_us#" in line.split("functions=")[0]]
