@@ -79,3 +79,20 @@ def test_many_bucket_members_travel_in_few_rows(monkeypatch):
         monkeypatch.setattr(components, "PART_BYTES", limit)
         links = {(int(x), int(y)) for a, b in components.part_links(iter(halves)) for x, y in zip(a, b)}
         assert {(max(x), min(x)) for x in links} == {(i + 30_000, i) for i in range(30_000)}
+
+
+def test_repeated_passages_leave_as_one_stretch_each(spark):
+    passage = " ".join(f"word{i}" for i in range(200)) + "."
+    docs = spark.createDataFrame([(i, f"{passage}\nown line {i}") for i in range(4)] * 2, "doc_id bigint, text string")
+    rows = repeated_spans.repeated_stretches(docs).orderBy("id").collect()
+    assert [(r["id"], r["first"]) for r in rows] == [(1, 0), (2, 0), (3, 0)] and len({r["last"] for r in rows}) == 1
+
+
+def test_runs_and_stretches_go_on_over_batches():
+    runs = [(1, 4, 0, 2), (1, 4, 0, 2), (1, 5, 1, 3), (2, 3, 0, 2), (2, 5, 2, 4), (2, 5, 6, 8), (3, 5, 9, 9)]
+    later = [(5, 1, 3), (5, 2, 4), (5, 6, 8)]
+    for size in range(1, 8):
+        parts = [pa.RecordBatch.from_pylist([dict(zip(("span", "id", "first", "last"), r)) for r in runs[i : i + size]]) for i in range(0, 7, size)]
+        found = list(repeated_spans.later_runs(iter(parts)))
+        assert [tuple(r.values()) for b in found for r in b.to_pylist()] == later
+        assert [tuple(r.values()) for b in repeated_spans.stretches(iter(found)) for r in b.to_pylist()] == [(5, 1, 4), (5, 6, 8)]

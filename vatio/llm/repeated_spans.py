@@ -3,13 +3,14 @@
 A text is read as short sentences: it is cut at line ends and after full
 stops, question and exclamation marks, and longer sentences also after words
 chosen by their hash, so that equal wording is cut alike wherever it stands.
-Every run of several consecutive sentences is hashed and counted over the
-whole corpus; sentences covered by a run that occurred before are removed.
+Every run of several consecutive sentences is hashed and sought in the whole
+corpus; sentences covered by a run that occurred before are removed.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatio.llm.arrays import int64, mix, run_hashes, runs, utf8
-from vatio.llm.components import Sieve
 from vatio.llm.rewrite import remove_parts
 from vatio.llm.tasks import map_batches
 from vatio.session import reliable_checkpoint
@@ -66,38 +66,63 @@ def spans(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first, end - first, mix((total[end] - total[first]) * inverse[first])
 
 
-def repeated_sentences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id, part`` of each sentence covered by a run that is not its first occurrence in the corpus.
+def later_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs that occurred before, of ``span, id, first, last`` rows in that order; only a run's first place is carried along."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        span, ids, first = (batch[c].to_numpy() for c in ("span", "id", "first"))
+        new = np.append(held is None or span[0] != held[0], span[1:] != span[:-1])
+        at = np.maximum.accumulate(np.where(new, np.arange(len(span)), -1))
+        _, held_id, held_first = held or (0, 0, 0)
+        home, place = np.where(at < 0, held_id, ids[at]), np.where(at < 0, held_first, first[at])
+        held = span[-1], home[-1], place[-1]
+        yield batch.select(["id", "first", "last"]).filter(pa.array((ids != home) | (first != place)))
+
+
+def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Overlapping and adjoining ``id, first, last`` rows joined; they come sorted by ``id`` and ``first``."""
+    held = [np.zeros(0, np.int64)] * 3
+    for batch in batches:
+        ids, first, last = (np.concatenate([h, batch[c].to_numpy().astype(np.int64)]) for h, c in zip(held, ("id", "first", "last")))
+        if not len(ids):
+            continue
+        text = np.append(0, np.cumsum(ids[1:] != ids[:-1])) << 32
+        reach = np.maximum.accumulate(text + last)
+        edge = np.flatnonzero(np.append(True, (text + first)[1:] > reach[:-1] + 1))
+        joined = [ids[edge], first[edge], (reach - text)[np.append(edge[1:], len(ids)) - 1]]
+        held = [c[-1:] for c in joined]
+        yield pa.record_batch([c[:-1] for c in joined], ["id", "first", "last"])
+    yield pa.record_batch(held, ["id", "first", "last"])
+
+
+def repeated_stretches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id, first, last``: stretches of sentences covered by runs that are not their first occurrence in the corpus.
 
     The first occurrence has the smallest document key, then the earliest sentence.  Rows without a key take no
-    part; rows that repeat a key and a text stand for one document.  Runs are hashed twice, first to learn which
-    repeat, so that the many others are not stored.
+    part; rows that repeat a key and a text stand for one document.  Every run is shuffled once, and what repeats
+    leaves as stretches rather than single sentences.
     """
-    sieve: Sieve | None = None
-
     def find(batch: pa.RecordBatch) -> pa.Table:
         data, offsets = utf8(batch["text"])
         starts, _, hashes, words = sentences(data, offsets)
         bounds = np.searchsorted(starts, offsets)
         found = [spans(hashes[a:b], words[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         none = [np.zeros(0, np.int64)]
-        first, size, span = (np.concatenate([*x, *none]) for x in (zip(*found) if found else (none, none, none)))
+        first, size, _ = (np.concatenate([*x, *none]) for x in (zip(*found) if found else (none, none, none)))
         ids = np.repeat(batch["id"].to_numpy(), [len(x[0]) for x in found])
-        spread = np.concatenate([*(x[2] for x in found), np.zeros(0, np.uint64)])
-        table = pa.table({"span": int64(spread), "id": ids, "first": first.astype(np.int32), "size": size.astype(np.int32)})
-        return table.filter(pa.array(sieve.passes(int64(spread)))) if sieve else table
+        span = np.concatenate([*(x[2] for x in found), np.zeros(0, np.uint64)])
+        return pa.table({"span": int64(span), "id": ids, "first": first.astype(np.int32), "last": (first + size - 1).astype(np.int32)})
 
     source = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
-    kinds = "span bigint, id bigint, first int, size int"
-    again = map_batches(source, find, kinds).groupBy("span").agg(F.min(F.struct("id", "first")).alias("at"), F.count("*").alias("n"))
-    again = reliable_checkpoint(again.where("n > 1").select("span", "at"))
-    sieve = Sieve(again, F.col("span"))
-    later = map_batches(source, find, kinds).join(again, "span").where(F.struct("id", "first") != F.col("at"))
-    return later.select("id", F.explode(F.sequence("first", F.col("first") + F.col("size") - 1)).alias("part")).distinct()
+    runs_found = map_batches(source, find, "span bigint, id bigint, first int, last int")
+    later = runs_found.repartition("span").sortWithinPartitions("span", "id", "first").mapInArrow(later_runs, "id bigint, first int, last int")
+    return later.repartition("id").sortWithinPartitions("id", "first").mapInArrow(stretches, "id bigint, first bigint, last bigint")
 
 
 def drop_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the sentences that ``repeated_sentences`` finds; documents and null texts stay."""
+    """``docs`` without the sentences that ``repeated_stretches`` finds; documents and null texts stay."""
     def keep(value: str, gone: set[int]) -> str:
         data = np.frombuffer(value.encode(), np.uint8)
         starts, ends, _, _ = sentences(data, np.array([0, len(data)]))
@@ -109,4 +134,5 @@ def drop_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text"
         rest = b"".join([*out, data[at:].tobytes()]).decode()
         return re.sub(r"\n[ \n]*\n", "\n", re.sub(r"  +", " ", rest)).strip() if gone else rest
 
-    return remove_parts(docs, reliable_checkpoint(repeated_sentences(docs, key, text)), keep, key, text)
+    found = reliable_checkpoint(repeated_stretches(docs, key, text))
+    return remove_parts(docs, found.select("id", F.explode(F.sequence("first", "last")).alias("part")), keep, key, text)
