@@ -25,3 +25,23 @@ def test_families_in_blocks_match_brute_force(spark, monkeypatch, limit, value):
             old, new = max(label[a], label[b]), min(label[a], label[b])
             label = [new if x == old else x for x in label]
     assert [got.get(i, i) for i in range(len(sets))] == label
+
+
+@pytest.mark.parametrize("at_once, most", [(1 << 16, 2), (500, 12)])
+def test_long_chains_take_few_rounds(spark, monkeypatch, at_once, most):
+    monkeypatch.setattr(components, "LINKS", at_once)
+    steps, checkpoint = [], components.reliable_checkpoint
+    monkeypatch.setattr(components, "reliable_checkpoint", lambda df: steps.append(1) or checkpoint(df))
+    order = random.Random(4).sample(range(3000), 3000)
+    links = [(a, b) for a, b in zip(order, order[1:]) if a % 1000 and b % 1000] + [(7, 7), (5000, 5001), (5001, 5000)]
+    found = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    label = {i: i for link in links for i in link if link[0] != link[1]}
+    chain = []
+    for i in [*order, 0]:
+        if i % 1000:
+            chain.append(i)
+        else:
+            label |= {x: min(chain) for x in chain if x in label}
+            chain = []
+    assert {r["id"]: r["component"] for r in found} == label | {5001: 5000} and len(found) == len(label)
+    assert len(steps) <= most

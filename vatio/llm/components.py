@@ -21,15 +21,60 @@ BLOCK, BLOCK_BYTES = 1024, 8 << 20
 HUBS = 4
 #: Rows of small families that share a task's group.
 BUNDLE = 2000
+#: Links that a task joins at once.
+LINKS = 1 << 16
 #: Leading bits of a bucket's key that name its part, and bytes of a part that are linked at once.
 PART_BITS, PART_BYTES = 11, 64 << 20
 
 
+def smallest_reached(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each id in the links but the smallest of its component, and that one."""
+    ids, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = place[: len(a)], place[len(a) :]
+    label = np.arange(len(ids))
+    while len(a):
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
+        a, b = label[a], label[b]
+        a, b = a[a != b], b[a != b]
+    joined = label != np.arange(len(ids))
+    return ids[joined], ids[label[joined]]
+
+
+def fewer_links(links: DataFrame) -> DataFrame:
+    """Distinct links with the same components: each task links what it can reach to the smallest id among it.
+
+    Tasks take up to ``LINKS`` links at once, first as they come, then brought together in as many tasks as that needs.
+    """
+    send_package(links.sparkSession)
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= LINKS:
+                yield joined(held)
+                held, size = [], 0
+        if held:
+            yield joined(held)
+
+    def joined(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        return pa.record_batch(list(smallest_reached(table["a"].to_numpy(), table["b"].to_numpy())), ["a", "b"])
+
+    first = reliable_checkpoint(links.where("a <> b").select("a", "b").mapInArrow(shorten, "a bigint, b bigint"))
+    tasks = -(-first.count() // LINKS) or 1
+    return reliable_checkpoint(first.coalesce(tasks).mapInArrow(shorten, "a bigint, b bigint").distinct())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id in ``links(a, b)``: the smallest id that it is linked with, over any number of links.
 
-    Each round joins every id's larger neighbours, then its smaller ones, to the smallest; the rounds grow with
-    the logarithm of the longest chain, and no id's neighbours are ever gathered in one place.
+    What is linked within a task is joined there.  Over the tasks, each round joins every id's larger neighbours, then
+    its smaller ones, to the smallest; the rounds grow with the logarithm of the longest chain that is left, and no id's
+    neighbours are ever gathered in one place.
     """
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.min("b").alias("m"))
@@ -40,14 +85,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         roles = ups.union(pairs.select("b", F.lit(0), F.lit(1)))
         return roles.groupBy("id").agg((F.sum("up") + F.max("down")).alias("n")).where("n > 1").isEmpty()
 
-    links = reliable_checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = fewer_links(links)
     while not settled(links):
         both = links.union(links.select("b", "a"))
         low = smallest(both).select("a", F.least("a", "m").alias("m"))
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         low = smallest(large)
         small = large.join(low, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = reliable_checkpoint(small.union(low.select("a", F.col("m").alias("b"))).distinct())
+        links = fewer_links(small.union(low.select("a", F.col("m").alias("b"))))
     roots = links.select(F.col("b").alias("id")).distinct().withColumn("component", F.col("id"))
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
 

@@ -91,10 +91,6 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
         row, node = (np.concatenate(x) for x in zip(*found))
         return pa.table({"node": int64(node), "id": ids[row]})
 
-    def grow(batch: pa.RecordBatch) -> pa.Table:
-        row, node = branch(_signatures(batch["signature"]), batch["node"].to_numpy().view(np.uint64), similarity)
-        return pa.table({"node": int64(node), "id": batch["id"].to_numpy()[row]})
-
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("node", "ascending"), ("id", "ascending")])
         node, ids, signatures = table["node"].to_numpy(), table["id"].to_numpy(), _signatures(table["signature"])
@@ -108,9 +104,14 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
             b.append(ids[low:high][first[joined]])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    def resemble(batch: pa.RecordBatch) -> pa.Table:
-        share = (_signatures(batch["signature"]) == _signatures(batch["hub_signature"])).mean(axis=1)
-        return pa.Table.from_batches([batch]).drop_columns(["hub_signature"]).append_column("share", pa.array(share))
+    def descend(batch: pa.RecordBatch) -> pa.Table:
+        """Links to the hub (``node`` is null), and the next nodes of those that differ from it (``hub`` is null)."""
+        signatures, ids = _signatures(batch["signature"]), batch["id"].to_numpy()
+        share = (signatures == _signatures(batch["hub_signature"])).mean(axis=1)
+        far = np.flatnonzero(share < CLOSE)
+        row, node = branch(signatures[far], batch["node"].to_numpy()[far].view(np.uint64), similarity)
+        links = pa.table({"id": ids, "hub": batch["hub"]}).filter(pa.array(share >= RELATED))
+        return pa.concat_tables([links, pa.table({"id": ids[far[row]], "node": int64(node)})], promote_options="default").select(["node", "id", "hub"])
 
     nodes = map_batches(sets, plant, "node bigint, id bigint")
     links = []
@@ -128,10 +129,10 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
             links.append(large.select(F.col("id").alias("a"), F.col("hub").alias("b")))
             break
         hubs = shared.where(F.col("n") > LEAF).join(sets.withColumnsRenamed({"id": "hub", "signature": "hub_signature"}), "hub").select("node", "hub_signature")
-        near = map_batches(large.join(sets, "id").join(hubs, "node").select("node", "id", "hub", "signature", "hub_signature"), resemble, "node bigint, id bigint, hub bigint, signature binary, share double")
-        near = reliable_checkpoint(near)
-        links.append(near.where(F.col("share") >= RELATED).select(F.col("id").alias("a"), F.col("hub").alias("b")))
-        nodes = map_batches(near.where(F.col("share") < CLOSE).select("node", "id", "signature"), grow, "node bigint, id bigint")
+        rows = large.join(sets, "id").join(hubs, "node").select("node", "id", "hub", "signature", "hub_signature")
+        below = reliable_checkpoint(map_batches(rows, descend, "node bigint, id bigint, hub bigint"))
+        links.append(below.where("hub is not null").select(F.col("id").alias("a"), F.col("hub").alias("b")))
+        nodes = below.where("node is not null").select("node", "id")
     out = links[0]
     for more in links[1:]:
         out = out.union(more)
