@@ -3,13 +3,14 @@
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vatio.llm import byte_bpe, fingerprints, fuzzy_lines, near_duplicates, packing, quality, repeated_spans, surrogates, vectors
+from vatio.llm import byte_bpe, fingerprints, fuzzy_lines, near_duplicates, packing, quality, repeated_spans, surrogates, tasks, vectors
 from vatio.llm.components import connected_components
 
 DOC = "doc_id bigint, text string, extra string"
@@ -241,6 +242,29 @@ def test_a_walk_over_the_graph_finds_the_nearest_centres():
     assert np.allclose(distance, np.take_along_axis(exact, near, 1), rtol=1e-4)
 
 
+def test_word_vectors_of_a_large_batch_take_little_memory():
+    batch = pa.record_batch([pa.array([text(0, 20_000)] * 400)], ["text"])  # 24 MB
+    quality.neighbour_sums(iter([batch.slice(0, 1)]))
+    tracemalloc.start()
+    sums = quality.neighbour_sums(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * batch.nbytes
+    assert np.array_equal(sums, 400 * quality.neighbour_sums(iter([batch.slice(0, 1)])))
+
+
+def test_tasks_receive_long_texts_in_small_batches(spark):
+    tasks.send_package(spark)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    long = spark.range(2000, numPartitions=1).select(F.repeat(F.lit("x"), F.lit(10_000)).alias("text"))
+    found = [r["size"] for r in long.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) >= 20_000_000 and max(found) <= tasks.SLICE
+
+
 def test_quality_is_learned_on_other_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     rows = quality.quality_scores(docs, labels).where("held_out").join(labels, "doc_id").select("score", "quality").toPandas()
