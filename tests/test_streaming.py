@@ -124,3 +124,12 @@ def test_history_ingest_takes_each_file_once(spark, tmp_path):
     assert rows == [("/metricas_1.csv", 1, "a"), ("/metricas_1.csv", 2, "a"), ("/metricas_3.csv", 1, "b")]
     inf = history_ingest.read_table(spark, table).where(F.col("file_path") == "/metricas_3.csv").first()
     assert inf["instante"] is None and inf["valor"] == float("inf")
+
+
+def test_batches_are_not_held_in_memory(spark, tmp_path, monkeypatch):
+    held, df = [], arrivals(spark)
+    monkeypatch.setattr(type(df), "persist", lambda self, *level: held.append(self) or self)
+    monkeypatch.setattr(type(df), "cache", lambda self: held.append(self) or self)
+    job = cw.WindowJob(state=str(tmp_path / "state"), counts=str(tmp_path / "counts"), quarantine=str(tmp_path / "late"))
+    assert cw.process_batch(spark, job, df, 0)
+    assert not held and cw.read_quarantine(spark, job).count() == 3

@@ -71,36 +71,34 @@ def process_batch(spark: SparkSession, job: WindowJob, batch: DataFrame, batch_i
     w_us, l_us = job.window_s * MICROS, job.lateness_s * MICROS
     before, old = read_clock(spark, job.state, batch_id)
     ts_us = F.unix_micros("ts")
-    tagged = batch.select(*SAMPLE_COLUMNS).withColumn("wstart", ts_us - F.pmod(ts_us, F.lit(w_us))).persist()
+    # every step reads the batch's files again: kept in memory, samples take many times their size there
+    tagged = batch.select(*SAMPLE_COLUMNS).withColumn("wstart", ts_us - F.pmod(ts_us, F.lit(w_us)))
     closes = F.col("wstart") + F.lit(w_us + l_us)
-    try:
-        if job.quarantine:
-            # too late for their window: by arrival, or because it had closed before they were read
-            missed = F.lit(False) if before is None else closes <= F.lit(before)
-            late = tagged.where(missed | (F.unix_micros("received_at") >= closes))
-            _overwrite(
-                late.select(
-                    *SAMPLE_COLUMNS,
-                    F.timestamp_micros("wstart").alias("window_start"),
-                    ((F.unix_micros("received_at") - F.col("wstart") - F.lit(w_us)) / F.lit(float(MICROS))).alias(
-                        "retraso_s"
-                    ),
-                    F.lit(batch_id).alias("batch_id"),
+    if job.quarantine:
+        # too late for their window: by arrival, or because it had closed before they were read
+        missed = F.lit(False) if before is None else closes <= F.lit(before)
+        late = tagged.where(missed | (F.unix_micros("received_at") >= closes))
+        _overwrite(
+            late.select(
+                *SAMPLE_COLUMNS,
+                F.timestamp_micros("wstart").alias("window_start"),
+                ((F.unix_micros("received_at") - F.col("wstart") - F.lit(w_us)) / F.lit(float(MICROS))).alias(
+                    "retraso_s"
                 ),
-                job.quarantine,
-                "batch_id",
-            )
-        arrived = tagged.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        newest = max((t for t in (before, arrived) if t is not None), default=None)
-        if newest is None:
-            return []
-        kept = _read(spark, f"{job.state}/open-{old}", OPEN_SCHEMA).unionByName(tagged)
-        if before is not None:
-            kept = kept.where(closes + F.lit(w_us * earlier_windows(job)) > F.lit(before))
-        kept.write.mode("overwrite").parquet(f"{job.state}/open-{1 - old}")
-        write_clock(spark, job.state, 1 - old, newest, batch_id)
-    finally:
-        tagged.unpersist()
+                F.lit(batch_id).alias("batch_id"),
+            ),
+            job.quarantine,
+            "batch_id",
+        )
+    arrived = tagged.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    newest = max((t for t in (before, arrived) if t is not None), default=None)
+    if newest is None:
+        return []
+    kept = _read(spark, f"{job.state}/open-{old}", OPEN_SCHEMA).unionByName(tagged)
+    if before is not None:
+        kept = kept.where(closes + F.lit(w_us * earlier_windows(job)) > F.lit(before))
+    kept.write.mode("overwrite").parquet(f"{job.state}/open-{1 - old}")
+    write_clock(spark, job.state, 1 - old, newest, batch_id)
 
     stored = _read(spark, f"{job.state}/open-{1 - old}", OPEN_SCHEMA)
     reached = F.sequence(F.col("wstart"), F.col("wstart") + F.lit(w_us * earlier_windows(job)), F.lit(w_us))
